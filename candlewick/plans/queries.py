@@ -11,11 +11,17 @@ return it read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick import session as session_conf
-from candlewick.operators import candles, correlation, dimension, metrics, quality, staging
+from candlewick.functions import parse_timestamp
+from candlewick.operators import audits, candles, correlation, dimension, metrics, quality, serving, staging, watermarks
+from candlewick.plans import daily, ingest, pipeline, refresh
+from candlewick.sources import payloads
+from candlewick.sources.marts import export_marts as publish_marts
 from candlewick.sources.marts import materialize
-from candlewick.sources.tables import read_table
+from candlewick.sources.raw import land_raw, read_raw
+from candlewick.sources.tables import read_table, table_path
 from candlewick.workspace import new_location
 
 
@@ -98,3 +104,338 @@ def build_dim_coin(spark: SparkSession, root: str) -> DataFrame:
     """Each coin's latest metadata snapshot, written and checked."""
     dim = dimension.current_dimension(staging.type_coins(raw_coins(spark, root)))
     return _published(spark, dim, "dim_coin", quality.DIM_COIN_CHECKS)
+
+
+# -- serving -----------------------------------------------------------------
+
+SELECTED_COIN = "quorvanta"
+
+
+def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Latest date, number of coins and number of candles."""
+    return serving.dataset_summary(daily_ohlcv(spark, root))
+
+
+def approx_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline candle numbers with a sketched distinct coin count."""
+    return serving.approx_dataset_summary(daily_ohlcv(spark, root))
+
+
+def coin_selector(spark: SparkSession, root: str) -> DataFrame:
+    """Coins having at least one candle, with their place in binary order."""
+    return serving.list_series(daily_ohlcv(spark, root))
+
+
+def select_series(spark: SparkSession, root: str, coin_id: str = SELECTED_COIN, complete_only: bool = True) -> DataFrame:
+    """One coin's candles, complete days only by default."""
+    return serving.select_series(daily_ohlcv(spark, root), coin_id, complete_only)
+
+
+def latest_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Every coin's headline figures from its last complete day, with display text."""
+    return serving.latest_kpis(coin_metrics(spark, root))
+
+
+def volatility_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most volatile coins on their last complete day."""
+    return serving.volatility_leaders(latest_kpis(spark, root))
+
+
+def series_chart_data(spark: SparkSession, root: str) -> DataFrame:
+    """Complete candles with moving averages, volatilities and drawdown, in coin and date order."""
+    fct = daily_ohlcv(spark, root)
+    return serving.series_history(fct, metrics.build_coin_metrics(fct))
+
+
+def _correlations_table(spark: SparkSession, root: str) -> DataFrame:
+    fct_metrics = materialize(coin_metrics(spark, root), "fct_coin_metrics", location=new_location(spark, "fct_coin_metrics"))
+    return correlation.build_coin_correlations(fct_metrics)
+
+
+def latest_correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Correlations on the table's latest date, mirrored, in long form."""
+    return serving.latest_correlation_pairs(_correlations_table(spark, root))
+
+
+def top_correlated_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Each coin's five most positively correlated partners on the latest date."""
+    return serving.top_partners(latest_correlation_pairs(spark, root))
+
+
+def latest_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Square matrix of the latest correlations: a row and a column per coin, diagonal missing.
+
+    The column list is the set of coins on the latest date, read once from
+    the mirrored long form (at most the universe size).
+    """
+    pairs = materialize(latest_correlation_pairs(spark, root), "latest_pairs",
+                        location=new_location(spark, "latest_pairs"))
+    coins = [r[0] for r in pairs.select("coin_a").distinct().orderBy("coin_a").collect()]
+    return serving.correlation_matrix(pairs, coins)
+
+
+def top_rank_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pair correlations among the fifty best-ranked coins of the current dimension."""
+    dim = dimension.current_dimension(staging.type_coins(raw_coins(spark, root)))
+    universe = dimension.ranked_universe(dim, 50)
+    fct_metrics = materialize(coin_metrics(spark, root), "fct_coin_metrics", location=new_location(spark, "fct_coin_metrics"))
+    return correlation.build_coin_correlations(fct_metrics, universe=universe)
+
+
+def metrics_with_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every metrics row with its coin's current symbol, name and rank."""
+    dim = dimension.current_dimension(staging.type_coins(raw_coins(spark, root)))
+    return serving.metrics_with_dimension(coin_metrics(spark, root), dim)
+
+
+# -- audits ------------------------------------------------------------------
+
+def reload_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Instants whose latest valid load revised the first valid price."""
+    return audits.reload_corrections(raw_prices(spark, root))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed run: rows, coins and lateness of its ticks."""
+    return audits.late_arrival_profile(raw_prices(spark, root))
+
+
+def lookback_miss_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Coin-days whose valid ticks arrived too late for the three-day lookback."""
+    return audits.lookback_miss_audit(raw_prices(spark, root))
+
+
+def duplicate_tick_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin: repeated instants and exact copied rows in the raw log."""
+    return audits.duplicate_tick_report(raw_prices(spark, root))
+
+
+def daily_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: coins with candles, complete ones and ticks behind them."""
+    return audits.daily_coverage_summary(daily_ohlcv(spark, root))
+
+
+def coverage_by_coin(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin: candle span, complete and partial days, missing dates."""
+    return audits.coverage_by_coin(daily_ohlcv(spark, root))
+
+
+def latest_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Each coin's most recent staged tick."""
+    return audits.latest_ticks(staging.stage_prices(raw_prices(spark, root)))
+
+
+def cursor_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Saved cursors compared with the newest landed instants."""
+    log = watermarks.batch_watermarks(raw_prices(spark, root))
+    return audits.cursor_consistency(read_table(_prep(spark), root, "ingest_state"), log)
+
+
+def universe_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Which coins are tracked, have cursors, price rows and metadata."""
+    spark = _prep(spark)
+    return audits.universe_reconciliation(
+        read_table(spark, root, "tracked_coins"), read_table(spark, root, "ingest_state"),
+        raw_prices(spark, root), raw_coins(spark, root),
+    )
+
+
+def payload_log_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per chart fetch: points that reached the raw log and points that never landed."""
+    points = payloads.flatten_market_chart(read_table(_prep(spark), root, "chart_payloads"))
+    return audits.payload_log_reconciliation(points, raw_prices(spark, root))
+
+
+def heavy_series(spark: SparkSession, root: str) -> DataFrame:
+    """Coins holding an outsized share of raw ticks."""
+    return audits.heavy_series(raw_prices(spark, root))
+
+
+def approx_daily_coins(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: staged ticks and a sketched count of coins trading."""
+    return audits.approx_daily_coins(staging.stage_prices(raw_prices(spark, root)))
+
+
+def stale_series(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked coins more than a day behind the newest tick, or without ticks."""
+    staged = staging.stage_prices(raw_prices(spark, root))
+    return audits.stale_series(read_table(_prep(spark), root, "tracked_coins"), staged)
+
+
+def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per metadata snapshot: rows, coins and defects."""
+    return audits.snapshot_quality_report(raw_coins(spark, root))
+
+
+# -- sources and payloads ----------------------------------------------------
+
+def read_raw_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed raw price row with the declared schema."""
+    return read_raw(_prep(spark), table_path(root, "raw_prices"), "prices")
+
+
+def flatten_market_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Chart bodies as one row per price instant."""
+    return payloads.flatten_market_chart(read_table(_prep(spark), root, "chart_payloads"))
+
+
+def flatten_coin_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Markets pages as one metadata row per record."""
+    return payloads.flatten_coin_markets(read_table(_prep(spark), root, "markets_payloads"))
+
+
+def payload_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Status and point counts of every chart body."""
+    return payloads.classify_chart_payloads(read_table(_prep(spark), root, "chart_payloads"))
+
+
+LANDED_AT = "2026-07-31T00:00:00+00:00"
+
+
+def land_raw_batch(spark: SparkSession, root: str, loaded_at: str = LANDED_AT) -> DataFrame:
+    """Append the flattened chart points as one stamped batch; return the log read back.
+
+    The existing log is left as stored; the new batch gets its own folder.
+    """
+    spark = _prep(spark)
+    batch = payloads.flatten_market_chart(read_table(spark, root, "chart_payloads")).drop("fetch_id")
+    log_root = new_location(spark, "raw_prices_log")
+    land_raw(batch, log_root, "prices", loaded_at)
+    return read_raw(spark, [table_path(root, "raw_prices"), log_root], "prices")
+
+
+# -- cursors and ingestion ---------------------------------------------------
+
+NOW_S = 1785393000
+INGEST_LOADED_AT = "2026-07-30T06:30:00+00:00"
+ADVANCE_FROM = "2026-07-25T00:00:00Z"
+
+
+def plan_fetch_windows(spark: SparkSession, root: str, now_s: int = NOW_S) -> DataFrame:
+    """Next fetch window of every tracked coin."""
+    spark = _prep(spark)
+    return watermarks.plan_fetch_windows(read_table(spark, root, "tracked_coins"),
+                                         read_table(spark, root, "ingest_state"), now_s)
+
+
+def extract_increment(spark: SparkSession, root: str, now_s: int = NOW_S) -> DataFrame:
+    """Ticks of each planned coin inside its fetch window, from the raw log as the source."""
+    return watermarks.extract_increment(raw_prices(spark, root), plan_fetch_windows(spark, root, now_s))
+
+
+def batch_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin, the newest raw instant in whole seconds."""
+    return watermarks.batch_watermarks(raw_prices(spark, root))
+
+
+def advance_watermarks(spark: SparkSession, root: str, since: str = ADVANCE_FROM) -> DataFrame:
+    """Saved cursors advanced by the batches loaded since ``since``; saved as a new version."""
+    spark = _prep(spark)
+    raw = raw_prices(spark, root)
+    recent = raw.where(parse_timestamp("_loaded_at") >= F.lit(since).cast("timestamp"))
+    state = read_table(spark, root, "ingest_state")
+    advanced = watermarks.advance_watermarks(state, watermarks.batch_watermarks(recent))
+    state_root = new_location(spark, "ingest_state")
+    watermarks.save_watermarks(state, state_root)
+    version = watermarks.save_watermarks(advanced, state_root)
+    return watermarks.load_watermarks(spark, state_root, version)
+
+
+def ingest_price_increment(spark: SparkSession, root: str, now_s: int = NOW_S,
+                           loaded_at: str = INGEST_LOADED_AT) -> DataFrame:
+    """Plan windows, land the fetched points as one batch, save and return the advanced cursors."""
+    spark = _prep(spark)
+    return ingest.ingest_prices(
+        spark,
+        read_table(spark, root, "tracked_coins"),
+        read_table(spark, root, "ingest_state"),
+        read_table(spark, root, "chart_payloads"),
+        now_s,
+        loaded_at,
+        new_location(spark, "raw_prices_log"),
+        new_location(spark, "ingest_state"),
+    )
+
+
+def ingest_coin_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Markets pages landed as one stamped snapshot batch per run; returns the landed rows."""
+    spark = _prep(spark)
+    rows = ingest.coin_snapshot_rows(read_table(spark, root, "markets_payloads"))
+    log_root = new_location(spark, "raw_coins_log")
+    ingest.land_coin_snapshots(rows, log_root, log_root.rsplit("-", 1)[1])
+    return read_raw(spark, log_root, "coins")
+
+
+# -- incremental refresh and replays -----------------------------------------
+
+TARGET_LOADED_BEFORE = "2026-07-15T00:00:00Z"
+
+
+def refresh_daily_ohlcv(spark: SparkSession, root: str, target_loaded_before: str = TARGET_LOADED_BEFORE) -> DataFrame:
+    """Build the candle table from the runs loaded before a cut-off, then refresh it with all ticks.
+
+    The refresh rewrites only the recent date partitions of the written table.
+    """
+    spark = _prep(spark)
+    raw = raw_prices(spark, root)
+    location = new_location(spark, "fct_daily_ohlcv")
+    early = raw.where(parse_timestamp("_loaded_at") < F.lit(target_loaded_before).cast("timestamp"))
+    refresh.refresh_candle_table(spark, early, location)
+    return refresh.refresh_candle_table(spark, raw, location, scratch=new_location(spark, "candle_merge"))
+
+
+def replay_daily_refreshes(spark: SparkSession, root: str) -> DataFrame:
+    """The candle table the daily schedule of refreshes would hold now."""
+    return refresh.replay_daily_refreshes(raw_prices(spark, root))
+
+
+def replay_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Cursor state after each landed run, replayed from an empty state."""
+    return refresh.replay_watermarks(raw_prices(spark, root))
+
+
+def refresh_drift_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Coin-days where the incrementally kept candles and a full rebuild disagree."""
+    raw = raw_prices(spark, root)
+    full = candles.build_daily_ohlcv(staging.stage_prices(raw))
+    return refresh.refresh_drift(refresh.replay_daily_refreshes(raw), full)
+
+
+# -- checks, export and the daily run ----------------------------------------
+
+def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The eighteen data checks over staging and the marts, one row per check."""
+    spark = _prep(spark)
+    rel = pipeline.write_marts(pipeline.build_relations(raw_prices(spark, root), raw_coins(spark, root)),
+                               new_location(spark, "marts"))
+    report = pipeline.run_checks(rel)
+    return materialize(report, "data_tests", location=new_location(spark, "data_tests"))
+
+
+def export_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Build the four marts and publish each as an overwritten Parquet export; report row counts."""
+    spark = _prep(spark)
+    rel = pipeline.write_marts(pipeline.build_relations(raw_prices(spark, root), raw_coins(spark, root)),
+                               new_location(spark, "marts"))
+    return export_marts_of(rel, new_location(spark, "exports"))
+
+
+def export_marts_of(rel: pipeline.Relations, out: str) -> DataFrame:
+    """Export the marts of ``rel`` under ``out``."""
+    return publish_marts(rel.marts(), out)
+
+
+def daily_refresh(spark: SparkSession, root: str, now_s: int = NOW_S, loaded_at: str = INGEST_LOADED_AT) -> DataFrame:
+    """The daily run over a fresh workspace seeded with the given logs; returns its check report."""
+    spark = _prep(spark)
+    ws = new_location(spark, "daily_run")
+    return daily.run_daily(
+        spark,
+        daily.Workspace.at(ws, raw_prices=[table_path(root, "raw_prices")], raw_coins=[table_path(root, "raw_coins")]),
+        read_table(spark, root, "tracked_coins"),
+        read_table(spark, root, "ingest_state"),
+        read_table(spark, root, "chart_payloads"),
+        read_table(spark, root, "markets_payloads"),
+        now_s,
+        loaded_at,
+    ).report
