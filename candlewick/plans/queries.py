@@ -22,6 +22,7 @@ from candlewick.sources.marts import export_marts as publish_marts
 from candlewick.sources.marts import materialize
 from candlewick.sources.raw import land_raw, read_raw
 from candlewick.sources.tables import read_table, table_path
+from candlewick.streaming import jobs as streams
 from candlewick.workspace import new_location
 
 
@@ -439,3 +440,55 @@ def daily_refresh(spark: SparkSession, root: str, now_s: int = NOW_S, loaded_at:
         now_s,
         loaded_at,
     ).report
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return new_location(_prep(spark), name)
+
+
+def stream_refresh_ohlcv(spark: SparkSession, root: str) -> DataFrame:
+    """Candle table kept by a resumable stream over the raw price log."""
+    return streams.stream_refresh(spark, table_path(root, "raw_prices"), _stream_root(spark, "stream_refresh_ohlcv"))
+
+
+def stream_stage_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Staged prices kept by a resumable stream over the raw price log."""
+    return streams.stream_stage(spark, table_path(root, "raw_prices"), _stream_root(spark, "stream_stage_prices"))
+
+
+def stream_batch_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch cursors advanced by a resumable stream over the raw price log, from the saved state."""
+    initial = read_table(_prep(spark), root, "ingest_state")
+    return streams.stream_cursors(spark, table_path(root, "raw_prices"),
+                                  _stream_root(spark, "stream_batch_watermarks"), initial)
+
+
+def stream_dim_coin(spark: SparkSession, root: str) -> DataFrame:
+    """Current coin dimension kept by a resumable stream over the metadata log."""
+    return streams.stream_dimension(spark, table_path(root, "raw_coins"), _stream_root(spark, "stream_dim_coin"))
+
+
+def stream_load_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per-run load quality counts kept by a resumable stream over the raw price log."""
+    return streams.stream_load_quality(spark, table_path(root, "raw_prices"),
+                                       _stream_root(spark, "stream_load_quality"))
+
+
+def stream_flatten_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Chart bodies flattened by a resumable stream into an append-only landing table."""
+    return streams.stream_flatten(spark, table_path(root, "chart_payloads"),
+                                  _stream_root(spark, "stream_flatten_payloads"))
+
+
+def stream_latest_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Last-known staged tick per coin kept by a resumable stream over the raw price log."""
+    return streams.stream_latest_ticks(spark, table_path(root, "raw_prices"),
+                                       _stream_root(spark, "stream_latest_ticks"))
+
+
+def stream_quarantine_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid raw ticks routed by a resumable stream to an append-only quarantine table."""
+    return streams.stream_quarantine(spark, table_path(root, "raw_prices"),
+                                     _stream_root(spark, "stream_quarantine_ticks"))
