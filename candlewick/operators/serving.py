@@ -51,13 +51,15 @@ def _top_per(df: DataFrame, key: str, order: list[Column], n: int, rank_name: st
 def latest_per_coin(df: DataFrame, order: str = "price_date") -> DataFrame:
     """Each coin's row with the greatest ``order`` value.
 
-    A grouped ``max_by`` rather than a window: every task reduces its rows to
-    one per coin before the shuffle, so a coin holding a large share of the
-    rows never lands in a single task.
+    Grouped ``max_by`` per column rather than a window: every task reduces its
+    rows to one per coin before the shuffle (a hash aggregate), so a coin
+    holding a large share of the rows never lands in a single task. ``order``
+    is unique within a coin in every caller.
     """
-    rest = [c for c in df.columns if c != "coin_id"]
-    best = df.groupBy("coin_id").agg(F.max_by(F.struct(*rest), F.col(order)).alias("_r"))
-    return best.select("coin_id", *[F.col(f"_r.{c}").alias(c) for c in rest]).select(df.columns)
+    rest = [c for c in df.columns if c not in ("coin_id", order)]
+    best = df.groupBy("coin_id").agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in rest],
+                                     F.max(order).alias(order))
+    return best.select(df.columns)
 
 
 def latest_kpis(metrics: DataFrame, coin_id: str | None = None) -> DataFrame:

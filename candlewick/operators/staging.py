@@ -36,12 +36,15 @@ def type_prices(raw: DataFrame) -> DataFrame:
 def dedupe_latest(df: DataFrame, keys: list[str], order: str = "loaded_at") -> DataFrame:
     """Keep the whole most recently loaded row per key, NULL fields included.
 
-    Expressed as a grouped ``max_by`` so Spark combines map-side before the
-    shuffle; rows tied on key and load time are identical copies.
+    One ``max_by(column, order)`` per column, so numeric and time columns keep
+    fixed-width buffers and Spark plans a hash aggregate with a map-side
+    partial step (a struct-valued ``max_by`` would force a sort of every row).
+    Rows tied on key and load time are identical copies, so every column is
+    taken from the same row.
     """
-    rest = [c for c in df.columns if c not in keys]
-    picked = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(df.columns)
+    rest = [c for c in df.columns if c not in keys and c != order]
+    picks = [F.max_by(F.col(c), F.col(order)).alias(c) for c in rest]
+    return df.groupBy(*keys).agg(*picks, F.max(order).alias(order)).select(df.columns)
 
 
 def stage_prices(raw: DataFrame) -> DataFrame:

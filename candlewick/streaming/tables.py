@@ -88,11 +88,12 @@ def merge_partitions(
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return []
-    if table_exists(spark, location):
-        existing = read_partitioned(spark, location, schema, columns).where(F.col(partition_col).isin(touched))
-        merged = resolve(existing.unionByName(updates.select(columns)))
-    else:
-        merged = resolve(updates.select(columns))
+    if not table_exists(spark, location):
+        resolve(updates.select(columns)).select(columns).write.partitionBy(partition_col).mode("overwrite").parquet(
+            location)
+        return touched
+    existing = read_partitioned(spark, location, schema, columns).where(F.col(partition_col).isin(touched))
+    merged = resolve(existing.unionByName(updates.select(columns)))
     scratch = f"{scratch_root.rstrip('/')}/{uuid.uuid4().hex}"
     merged.select(columns).write.mode("errorifexists").parquet(scratch)
     (spark.read.schema(schema).parquet(scratch).select(columns).write.partitionBy(partition_col)
