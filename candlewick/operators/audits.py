@@ -147,8 +147,15 @@ def universe_reconciliation(tracked: DataFrame, state: DataFrame, raw_prices: Da
 
 
 def payload_log_reconciliation(points: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per chart fetch: its flattened points, how many reached the raw log, how many never landed."""
-    landed = raw.select("coin_id", "ts_ms").distinct().withColumn("landed", F.lit(1))
+    """Per chart fetch: its flattened points, how many reached the raw log, how many never landed.
+
+    The raw log is first cut to the instants that some fetch produced (a semi
+    join, broadcast when the points are small), so only matching log keys are
+    de-duplicated and shuffled.
+    """
+    point_keys = points.select("coin_id", "ts_ms").distinct()
+    landed = (raw.select("coin_id", "ts_ms").join(point_keys, ["coin_id", "ts_ms"], "left_semi")
+              .distinct().withColumn("landed", F.lit(1)))
     joined = points.select("fetch_id", "coin_id", "ts_ms").join(landed, ["coin_id", "ts_ms"], "left")
     out = joined.groupBy("fetch_id").agg(
         F.first("coin_id").alias("coin_id"),

@@ -149,8 +149,10 @@ def series_chart_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _correlations_table(spark: SparkSession, root: str) -> DataFrame:
+    """The correlation mart written as a table, so serving queries scan it instead of re-pairing."""
     fct_metrics = materialize(coin_metrics(spark, root), "fct_coin_metrics", location=new_location(spark, "fct_coin_metrics"))
-    return correlation.build_coin_correlations(fct_metrics)
+    return materialize(correlation.build_coin_correlations(fct_metrics), "fct_coin_correlations",
+                       location=new_location(spark, "fct_coin_correlations"))
 
 
 def latest_correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
