@@ -29,6 +29,7 @@ def _data_files(spark: SparkSession, path: str) -> list[str]:
     fs = hpath.getFileSystem(conf)
     if not fs.exists(hpath):
         return []
+    hpath = fs.makeQualified(hpath)
     if fs.getFileStatus(hpath).isFile():
         return [hpath.toString()]
     found = []
