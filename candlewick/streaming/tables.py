@@ -20,6 +20,16 @@ from pyspark.sql import types as T
 from candlewick.sources.tables import _data_files
 
 
+def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows grouped by the partition column before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution coalesce small partitions
+    into few files and split a large one by the advisory size, so each output
+    folder gets a few well-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,18 +99,19 @@ def merge_partitions(
     if not touched:
         return []
     if not table_exists(spark, location):
-        resolve(updates.select(columns)).select(columns).write.partitionBy(partition_col).mode("overwrite").parquet(
-            location)
+        rebalanced(resolve(updates.select(columns)).select(columns), partition_col).write.partitionBy(
+            partition_col).mode("overwrite").parquet(location)
         return touched
     existing = read_partitioned(spark, location, schema, columns).where(F.col(partition_col).isin(touched))
     merged = resolve(existing.unionByName(updates.select(columns)))
     scratch = f"{scratch_root.rstrip('/')}/{uuid.uuid4().hex}"
     merged.select(columns).write.mode("errorifexists").parquet(scratch)
-    (spark.read.schema(schema).parquet(scratch).select(columns).write.partitionBy(partition_col)
+    (rebalanced(spark.read.schema(schema).parquet(scratch).select(columns), partition_col).write.partitionBy(partition_col)
         .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location))
     return touched
 
 
 def replace_partitions(spark: SparkSession, location: str, rows: DataFrame, partition_col: str) -> None:
     """Overwrite exactly the partitions present in ``rows`` with ``rows``."""
-    rows.write.partitionBy(partition_col).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    (rebalanced(rows, partition_col).write.partitionBy(partition_col).mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").parquet(location))
