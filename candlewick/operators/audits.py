@@ -7,7 +7,7 @@ and whether cursors, the universe and the logs agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import epoch_ms_to_timestamp, is_valid_price, parse_timestamp, utc_date
@@ -219,3 +219,43 @@ def snapshot_quality_report(raw_coins: DataFrame) -> DataFrame:
             "n_null_rank"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("n_repeated_rows"),
     )
+
+
+def intraday_gap_report(staged: DataFrame, long_gap_minutes: int = 120) -> DataFrame:
+    """Per coin and UTC date: the longest gap between consecutive staged ticks, and how many gaps are long.
+
+    A day can reach the completeness threshold and still hide an outage of
+    several hours; this shows it. Gaps are measured within the day only. The
+    window is partitioned by coin and date, so a busy coin's rows spread over
+    its days.
+    """
+    ticks = staged.select("coin_id", "price_at", utc_date("price_at").alias("price_date"))
+    prev = F.lag("price_at").over(Window.partitionBy("coin_id", "price_date").orderBy("price_at"))
+    gaps = ticks.withColumn("gap_s", (F.unix_micros("price_at") - F.unix_micros(prev)) / F.lit(1_000_000))
+    return gaps.groupBy("coin_id", "price_date").agg(
+        F.count(F.lit(1)).alias("n_ticks"),
+        (F.max("gap_s") / F.lit(60.0)).alias("max_gap_minutes"),
+        F.count_if(F.col("gap_s") > F.lit(long_gap_minutes * 60)).alias("n_long_gaps"),
+    )
+
+
+def symbol_history(snapshots: DataFrame) -> DataFrame:
+    """Each change of a coin's symbol or name between consecutive metadata snapshots (rebrands).
+
+    Snapshots are first reduced to one per coin and load time (repeated rows
+    are copies); the comparison is NULL-safe, so a symbol that becomes NULL
+    or reappears counts as a change. A coin's first snapshot is not a change.
+    """
+    one = snapshots.select("coin_id", "loaded_at", "symbol", "coin_name").dropDuplicates(["coin_id", "loaded_at"])
+    w = Window.partitionBy("coin_id").orderBy("loaded_at")
+    with_prev = one.select(
+        "coin_id",
+        F.col("loaded_at").alias("changed_at"),
+        F.lag("symbol").over(w).alias("old_symbol"),
+        F.col("symbol").alias("new_symbol"),
+        F.lag("coin_name").over(w).alias("old_name"),
+        F.col("coin_name").alias("new_name"),
+        F.lag("loaded_at").over(w).alias("prev_at"),
+    )
+    changed = ~F.col("old_symbol").eqNullSafe(F.col("new_symbol")) | ~F.col("old_name").eqNullSafe(F.col("new_name"))
+    return with_prev.where(F.col("prev_at").isNotNull() & changed).drop("prev_at")

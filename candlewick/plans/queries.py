@@ -494,3 +494,15 @@ def stream_quarantine_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Invalid raw ticks routed by a resumable stream to an append-only quarantine table."""
     return streams.stream_quarantine(spark, table_path(root, "raw_prices"),
                                      _stream_root(spark, "stream_quarantine_ticks"))
+
+
+# -- further audits ----------------------------------------------------------
+
+def intraday_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin and date: longest gap between staged ticks and the number of gaps over two hours."""
+    return audits.intraday_gap_report(staging.stage_prices(raw_prices(spark, root)))
+
+
+def symbol_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of symbol or name between a coin's consecutive metadata snapshots."""
+    return audits.symbol_history(staging.type_coins(raw_coins(spark, root)))
