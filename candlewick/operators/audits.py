@@ -240,22 +240,26 @@ def intraday_gap_report(staged: DataFrame, long_gap_minutes: int = 120) -> DataF
 
 
 def symbol_history(snapshots: DataFrame) -> DataFrame:
-    """Each change of a coin's symbol or name between consecutive metadata snapshots (rebrands).
+    """Each change of a coin's symbol or name between metadata snapshots (rebrands).
 
     Snapshots are first reduced to one per coin and load time (repeated rows
-    are copies); the comparison is NULL-safe, so a symbol that becomes NULL
-    or reappears counts as a change. A coin's first snapshot is not a change.
+    are copies). A change is a non-NULL value that differs, ignoring
+    surrounding spaces, from the last non-NULL value delivered before it, so
+    a missing symbol or padding added in delivery is not a rebrand. Values
+    are reported as stored; the earlier value is the last one known.
     """
     one = snapshots.select("coin_id", "loaded_at", "symbol", "coin_name").dropDuplicates(["coin_id", "loaded_at"])
-    w = Window.partitionBy("coin_id").orderBy("loaded_at")
+    before = Window.partitionBy("coin_id").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     with_prev = one.select(
         "coin_id",
         F.col("loaded_at").alias("changed_at"),
-        F.lag("symbol").over(w).alias("old_symbol"),
+        F.last("symbol", ignorenulls=True).over(before).alias("old_symbol"),
         F.col("symbol").alias("new_symbol"),
-        F.lag("coin_name").over(w).alias("old_name"),
+        F.last("coin_name", ignorenulls=True).over(before).alias("old_name"),
         F.col("coin_name").alias("new_name"),
-        F.lag("loaded_at").over(w).alias("prev_at"),
     )
-    changed = ~F.col("old_symbol").eqNullSafe(F.col("new_symbol")) | ~F.col("old_name").eqNullSafe(F.col("new_name"))
-    return with_prev.where(F.col("prev_at").isNotNull() & changed).drop("prev_at")
+
+    def differs(old: str, new: str):
+        return F.coalesce(F.trim(F.col(old)) != F.trim(F.col(new)), F.lit(False))
+
+    return with_prev.where(differs("old_symbol", "new_symbol") | differs("old_name", "new_name"))

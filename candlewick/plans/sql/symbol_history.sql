@@ -5,10 +5,10 @@ WITH one AS (
 ),
 p AS (
     SELECT coin_id, loaded_at AS changed_at,
-           lag(symbol) OVER w AS old_symbol, symbol AS new_symbol,
-           lag(coin_name) OVER w AS old_name, coin_name AS new_name,
-           lag(loaded_at) OVER w AS prev_at
-    FROM one WINDOW w AS (PARTITION BY coin_id ORDER BY loaded_at)
+           last_value(symbol IGNORE NULLS) OVER w AS old_symbol, symbol AS new_symbol,
+           last_value(coin_name IGNORE NULLS) OVER w AS old_name, coin_name AS new_name
+    FROM one
+    WINDOW w AS (PARTITION BY coin_id ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT coin_id, changed_at, old_symbol, new_symbol, old_name, new_name FROM p
-WHERE prev_at IS NOT NULL AND (old_symbol IS DISTINCT FROM new_symbol OR old_name IS DISTINCT FROM new_name)
+SELECT * FROM p
+WHERE coalesce(trim(old_symbol) <> trim(new_symbol), false) OR coalesce(trim(old_name) <> trim(new_name), false)
