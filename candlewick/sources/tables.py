@@ -21,7 +21,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _data_files(spark: SparkSession, path: str) -> list[str]:
+def data_files(spark: SparkSession, path: str) -> list[str]:
     """Parquet data files under ``path`` (a file or a folder), hidden files skipped."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -64,7 +64,7 @@ def read_declared(spark: SparkSession, paths: str | list[str], schema: T.StructT
     """
     if isinstance(paths, str):
         paths = [paths]
-    files = [f for p in paths for f in _data_files(spark, p)]
+    files = [f for p in paths for f in data_files(spark, p)]
     if not files:
         return spark.createDataFrame([], schema)
     by_batch: dict[str, list[str]] = defaultdict(list)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.sources.tables import _data_files
+from candlewick.sources.tables import data_files
 
 
 def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
@@ -70,7 +70,7 @@ def read_all_versions(spark: SparkSession, root: str, schema: T.StructType, befo
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
-    return bool(_data_files(spark, location))
+    return bool(data_files(spark, location))
 
 
 def read_partitioned(spark: SparkSession, location: str, schema: T.StructType, columns: list[str]) -> DataFrame:
