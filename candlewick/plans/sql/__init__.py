@@ -3,7 +3,10 @@
 Each ``NAME.sql`` computes what the job ``NAME`` returns, over the input
 tables registered as views under their own names. Shared steps live in
 ``cte_*.sql`` fragments; a query lists the fragments it needs on a first line
-``-- uses: a, b`` and ``reference_sql`` prepends them as CTEs, in order.
+``-- uses: a, b`` and ``reference_sql`` prepends them as CTEs, in order. The
+raw inputs are read through the ``prices_source`` and ``coins_source``
+fragments; a fragment marked ``-- provides: prices_source`` stands in for them,
+so the same chain can run over a log with extra batches.
 """
 
 from __future__ import annotations
@@ -20,13 +23,21 @@ def _fragment(name: str) -> str:
 def _dependencies(name: str, seen: list[str]) -> list[str]:
     text = (HERE / f"cte_{name}.sql").read_text()
     for dep in _uses(text):
-        if dep not in seen:
+        if dep not in seen and not any(dep in _provides(s) for s in seen):
             _dependencies(dep, seen)
     if name not in seen:
         seen.append(name)
     return seen
 
 
+def _provides(name: str) -> list[str]:
+    """CTE names a fragment defines in place of the fragments of the same names."""
+    for line in (HERE / f"cte_{name}.sql").read_text().splitlines():
+        if line.startswith("-- provides:"):
+            return [u.strip() for u in line[len("-- provides:"):].split(",") if u.strip()]
+    return []
+
+
 def _uses(text: str) -> list[str]:
     first = text.lstrip().splitlines()[0] if text.strip() else ""
     if first.startswith("-- uses:"):
@@ -35,9 +46,7 @@ def _uses(text: str) -> list[str]:
 
 
 def _strip_uses(text: str) -> str:
-    lines = text.strip().splitlines()
-    if lines and lines[0].startswith("-- uses:"):
-        lines = lines[1:]
+    lines = [ln for ln in text.strip().splitlines() if not ln.startswith(("-- uses:", "-- provides:"))]
     return "\n".join(lines).strip()
 
 

@@ -1,3 +1,4 @@
+-- uses: coins_source
 staged_coins AS (
     SELECT
         coin_id,
@@ -9,5 +10,5 @@ staged_coins AS (
         CAST(ath AS DOUBLE) AS ath_usd,
         timezone('UTC', TRY_CAST(ath_date AS TIMESTAMPTZ)) AS ath_at,
         timezone('UTC', TRY_CAST(_loaded_at AS TIMESTAMPTZ)) AS loaded_at
-    FROM raw_coins
+    FROM coins_source
 )

@@ -1,3 +1,4 @@
+-- uses: prices_source
 valid_ticks AS (
     SELECT
         coin_id,
@@ -7,6 +8,6 @@ valid_ticks AS (
         market_cap_usd,
         volume_24h_usd,
         timezone('UTC', CAST(_loaded_at AS TIMESTAMPTZ)) AS loaded_at
-    FROM raw_prices
+    FROM prices_source
     WHERE price_usd IS NOT NULL AND NOT isnan(price_usd) AND price_usd > 0
 )
