@@ -11,10 +11,16 @@ so the same chain can run over a log with extra batches.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).resolve().parent
 
+# Pass-through source fragments, inlined as the table they read when no other
+# fragment provides them (an extra CTE layer here trips DuckDB's filter
+# pushdown into letting NaN prices past the validity filter).
+PLAIN_SOURCES = {"prices_source": "raw_prices", "coins_source": "raw_coins"}
+
 
 def _fragment(name: str) -> str:
     return (HERE / f"cte_{name}.sql").read_text().strip()
@@ -57,12 +63,16 @@ def reference_sql(name: str) -> str:
     for dep in _uses(text):
         _dependencies(dep, order)
     body = _strip_uses(text)
+    inlined = [d for d in order if d in PLAIN_SOURCES]
+    order = [d for d in order if d not in PLAIN_SOURCES]
     if not order:
-        return body
-    ctes = ",\n".join(_strip_uses(_fragment(d)) for d in order)
-    if body[:4].upper() == "WITH":
-        return f"WITH {ctes},\n{body[4:].lstrip()}"
-    return f"WITH {ctes}\n{body}"
+        out = body
+    else:
+        ctes = ",\n".join(_strip_uses(_fragment(d)) for d in order)
+        out = f"WITH {ctes},\n{body[4:].lstrip()}" if body[:4].upper() == "WITH" else f"WITH {ctes}\n{body}"
+    for name in inlined:
+        out = re.sub(rf"\b{name}\b", PLAIN_SOURCES[name], out)
+    return out
 
 
 def available() -> list[str]:
