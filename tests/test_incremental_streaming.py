@@ -179,3 +179,34 @@ def test_drifted_batch_types_are_cast(spark, scratch):
     out = read_raw(spark, log)
     assert out.schema == schemas.RAW_PRICES
     assert sorted((r.ts_ms, r.price_usd) for r in out.collect()) == [(1000, 5.0), (2000, 6.5)]
+
+
+def test_stream_cursors_never_move_back_between_micro_batches(spark, tables, scratch):
+    raw = read_table(spark, tables, "raw_prices")
+    runs = sorted(r[0] for r in raw.select("_loaded_at").distinct().collect())
+    log, state = f"{scratch}/log", f"{scratch}/job"
+    _land_groups(spark, raw, [runs[i:i + 20] for i in range(0, len(runs), 20)], log, 0)
+    initial = read_table(spark, tables, "ingest_state")
+    final = dict(streams.stream_cursors(spark, log, state, initial, max_files=1).collect())
+    from candlewick.streaming import tables as stream_tables
+
+    versions = stream_tables.versions(spark, f"{state}/current")
+    assert len(versions) >= 3
+    previous = dict(initial.collect())
+    for v in versions:
+        now = dict(spark.read.schema(schemas.INGEST_STATE).parquet(f"{state}/current/batch={v}").collect())
+        assert all(now[c] >= w for c, w in previous.items())
+        previous = now
+    assert final == dict(q.stream_batch_watermarks(spark, tables).collect())
+
+
+def test_stream_dimension_resumes_to_the_batch_dimension(spark, tables, scratch):
+    coins = read_table(spark, tables, "raw_coins")
+    loads = sorted(r[0] for r in coins.select("_loaded_at").distinct().collect())
+    log, state = f"{scratch}/coins", f"{scratch}/job"
+    half = len(loads) // 2
+    coins.where(F.col("_loaded_at").isin(loads[:half])).write.parquet(f"{log}/load_id=0")
+    streams.stream_dimension(spark, log, state).count()
+    coins.where(F.col("_loaded_at").isin(loads[half:])).write.parquet(f"{log}/load_id=1")
+    got = sorted(streams.stream_dimension(spark, log, state).collect())
+    assert got == sorted(q.build_dim_coin(spark, tables).collect())
