@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.functions import epoch_ms_to_timestamp, is_valid_price, parse_timestamp
 
 PRICE_KEYS = ["coin_id", "price_at"]
+FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 STAGED_PRICE_COLUMNS = ["coin_id", "price_at", "price_usd", "market_cap_usd", "volume_24h_usd", "loaded_at"]
 RAW_PRICE_COLUMNS = ["coin_id", "ts_ms", "price_usd", "market_cap_usd", "volume_24h_usd", "_loaded_at"]
 
@@ -36,15 +38,25 @@ def type_prices(raw: DataFrame) -> DataFrame:
 def dedupe_latest(df: DataFrame, keys: list[str], order: str = "loaded_at") -> DataFrame:
     """Keep the whole most recently loaded row per key, NULL fields included.
 
-    One ``max_by(column, order)`` per column, so numeric and time columns keep
-    fixed-width buffers and Spark plans a hash aggregate with a map-side
-    partial step (a struct-valued ``max_by`` would force a sort of every row).
-    Rows tied on key and load time are identical copies, so every column is
-    taken from the same row.
+    When every column is numeric or a time, one ``max_by(column, order)`` per
+    column keeps fixed-width buffers, so Spark plans a hash aggregate with a
+    map-side partial step (a struct-valued ``max_by`` would force a sort of
+    every row). Rows tied on key and load time are identical copies, so every
+    column is taken from the same row.
     """
     rest = [c for c in df.columns if c not in keys and c != order]
-    picks = [F.max_by(F.col(c), F.col(order)).alias(c) for c in rest]
-    return df.groupBy(*keys).agg(*picks, F.max(order).alias(order)).select(df.columns)
+    if all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in rest):
+        picks = [F.max_by(F.col(c), F.col(order)).alias(c) for c in rest]
+        return df.groupBy(*keys).agg(*picks, F.max(order).alias(order)).select(df.columns)
+    # text columns would force a sort-based aggregate over every row: find each key's latest load time with a
+    # hash aggregate, keep the rows loaded then (a semi join), and drop the remaining exact copies
+    cols = [*keys, order]
+    latest = df.groupBy(*keys).agg(F.max(order).alias(order)).select([F.col(c).alias(f"_l_{c}") for c in cols])
+    same = [df[c].eqNullSafe(latest[f"_l_{c}"]) for c in cols]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return df.join(latest, cond, "left_semi").dropDuplicates(keys).select(df.columns)
 
 
 def stage_prices(raw: DataFrame) -> DataFrame:
