@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import (
-    decontamination, fingerprints, language, licenses, near_duplicates, token_counts, toxicity, url_filter,
+    byte_bpe, decontamination, fingerprints, language, licenses, near_duplicates, sequence_model, token_counts, toxicity, url_filter,
 )
 
 #: Context length that a document must fit.
@@ -63,6 +63,16 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document by byte-level BPE, and the bytes that they decode to, as checksums."""
+    ranks = byte_bpe.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
@@ -75,6 +85,14 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), width=4, percent=80)
 
 
+def score_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under the corpus's language model, which a seventh of them take no part in."""
+    docs = _table(spark, tables_dir, "documents")
+    apart = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = sequence_model.score(docs.select("doc_id", "text", (~apart()).alias("learns")))
+    return scores.select("doc_id", apart().alias("held_out"), *scores.columns[1:])
+
+
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited text, and how alike they and the next document's are."""
     return fingerprints.compare_with_next(_table(spark, tables_dir, "documents"))
