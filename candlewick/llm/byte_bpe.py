@@ -27,7 +27,7 @@ from candlewick.llm.text import HashIndex, mixed, prefix_hash, slices, span_hash
 #: The split pattern that `split` follows.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts, about, that frequent words are looked for in, and how often one must occur there.
-SAMPLE_TEXTS, FREQUENT = 4_000, 2
+SAMPLE_TEXTS, FREQUENT = 8_000, 2
 
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -95,6 +95,18 @@ class Vocabulary:
             self._library = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         return self._library.encode_ordinary(word)
 
+    def look_up(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The number of each word of the texts; for each text the place of its first word, with the count of all words
+        last; and the words that are not frequent, in order. Those are numbered after the frequent ones."""
+        joined, begins, hashes, heads = split(column)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        number = self.index.find(distinct)
+        missing = np.flatnonzero(number < 0)
+        words = [joined[a:b] for a, b in zip(begins[first[missing]], begins[first[missing] + 1], strict=True)]
+        order = sorted(range(len(words)), key=words.__getitem__)
+        number[missing[order]] = len(self.offsets) - 1 + np.arange(len(order))
+        return number[which], heads, [words[i] for i in order]
+
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "_library"}
 
@@ -126,13 +138,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     shared = spark.sparkContext.broadcast(Vocabulary(ranks, _frequent_words(docs)))
+    width = np.dtype(np.uint16 if max(ranks.values(), default=0) < 1 << 16 else np.int32)
 
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in parcels(batches):
-            joined, begins, hashes, _ = split(batch.column("text"))
-            distinct, first = np.unique(hashes, return_index=True)
-            first = first[shared.value.index.find(distinct) < 0]
-            words = [joined[a:b] for a, b in zip(begins[first], begins[first + 1], strict=True)]
+            words = shared.value.look_up(batch.column("text"))[2]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(words), number)), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words, pa.string())],
                 ["parcel", "place", "word"],
@@ -144,7 +154,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
             values = []
             for word in batch.column("word").to_pylist():
                 if word != last:
-                    last, value = word, np.array(shared.value.encode_word(word), np.int32).tobytes()
+                    last, value = word, np.array(shared.value.encode_word(word), width).tobytes()
                 values.append(value)
             yield batch.select(["parcel", "place"]).append_column("ids", pa.array(values, pa.binary()))
 
@@ -156,24 +166,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
         binary = words.column("ids").cast(pa.large_binary()).combine_chunks()
         binary = (pa.concat_arrays(binary.chunks) if isinstance(binary, pa.ChunkedArray) else binary).take(pa.array(order))
         _, ends, raw = binary.buffers() if len(binary) else (None, None, None)
-        rare = np.frombuffer(raw, np.int32) if raw else np.zeros(0, np.int32)
-        ends = np.frombuffer(ends, np.int64)[: len(binary) + 1] // 4 if ends else np.zeros(1, np.int64)
+        rare = np.frombuffer(raw, width).astype(np.int32) if raw else np.zeros(0, np.int32)
+        ends = np.frombuffer(ends, np.int64)[: len(binary) + 1] // width.itemsize if ends else np.zeros(1, np.int64)
         values = np.concatenate([known.values, rare])
         offsets = np.concatenate([known.offsets, known.offsets[-1] + ends[1:]])
         for batch in unwrapped(texts.column("rows")):
-            _, _, hashes, heads = split(batch.column("text"))
-            distinct, which = np.unique(hashes, return_inverse=True)
-            at = known.index.find(distinct)
-            missing = at < 0
-            if missing.sum() != len(order):
+            numbers, heads, rare_words = known.look_up(batch.column("text"))
+            if len(rare_words) != len(order):
                 raise RuntimeError("the documents changed between two passes; save them to a table first")
-            at[missing] = len(known.offsets) - 1 + np.arange(len(order))
-            ids, lengths = gathered(values, offsets, at[which])
+            ids, lengths = gathered(values, offsets, numbers)
             bounds = np.concatenate([[0], np.cumsum(lengths)])[heads]
             out.append(pa.table({"id": batch.column("id"), "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))}))
         return pa.concat_tables(out)
 
-    words = docs.mapInArrow(rare_words, "parcel long, place int, word string").repartition("word")
+    words = docs.mapInArrow(sent_words, "parcel long, place int, word string").repartition("word")
     words = words.sortWithinPartitions("word").mapInArrow(encoded, "parcel long, place int, ids binary")
     texts = docs.mapInArrow(wrapped, "parcel long, rows binary")
     kind = docs.schema["id"].dataType.simpleString()

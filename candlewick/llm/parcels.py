@@ -16,7 +16,7 @@ import pyarrow as pa
 from candlewick.llm.text import slices
 
 #: Bytes of text in a parcel, or one longer text.
-PARCEL_BYTES = 4 << 20
+PARCEL_BYTES = 2 << 20
 
 
 def parcels(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[int, pa.RecordBatch]]:
