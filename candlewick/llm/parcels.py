@@ -28,7 +28,7 @@ def parcels(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator
         yield int.from_bytes(digest.digest(), "little", signed=True), batch
 
 
-def _stream(batch: pa.RecordBatch, compression: str | None) -> pa.Buffer:
+def _stream(batch: pa.RecordBatch, compression: pa.Codec | None) -> pa.Buffer:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=compression)) as writer:
         writer.write_batch(batch)
@@ -39,7 +39,7 @@ def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row (parcel, rows) for each parcel."""
     for number, batch in parcels(batches):
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number], pa.int64()), pa.array([_stream(batch, "zstd").to_pybytes()], pa.binary())], ["parcel", "rows"]
+            [pa.array([number], pa.int64()), pa.array([_stream(batch, pa.Codec("zstd", 6)).to_pybytes()], pa.binary())], ["parcel", "rows"]
         )
 
 
