@@ -156,7 +156,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
                 if word != last:
                     last, value = word, np.array(shared.value.encode_word(word), width).tobytes()
                 values.append(value)
-            yield batch.select(["parcel", "place"]).append_column("ids", pa.array(values, pa.binary()))
+            found = batch.select(["parcel", "place"]).append_column("ids", pa.array(values, pa.binary()))
+            yield found.sort_by([("parcel", "ascending"), ("place", "ascending")])
 
     def assembled(texts: pa.Table, words: pa.Table) -> pa.Table:
         known, out = shared.value, []
