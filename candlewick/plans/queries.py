@@ -38,15 +38,17 @@ def raw_coins(spark: SparkSession, root: str) -> DataFrame:
     return read_table(_prep(spark), root, "raw_coins")
 
 
-def _published(spark: SparkSession, df: DataFrame, name: str, checks: list[quality.Check] | None) -> DataFrame:
+def _published(spark: SparkSession, df: DataFrame, name: str, checks: list[quality.Check] | None,
+               stop: bool = True) -> DataFrame:
     """Write ``df`` as a fresh table, run its layer's checks on the written files, return it read back.
 
-    Failing checks are logged; they stop publishing steps (exports, the daily
-    run), not the inspection of the relation itself.
+    A failing check raises, so nothing is built on the relation; with
+    ``stop=False`` it is only logged.
     """
     table = materialize(df, name, location=new_location(spark, name))
     if checks:
-        quality.log_failures(quality.check_report(table, name, checks))
+        report = quality.check_report(table, name, checks)
+        quality.enforce(report) if stop else quality.log_failures(report)
     return table
 
 
@@ -58,8 +60,10 @@ def stage_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_coins(spark: SparkSession, root: str) -> DataFrame:
-    """Every metadata snapshot row, typed; symbols upper-cased."""
-    return _published(spark, staging.type_coins(raw_coins(spark, root)), "stg_coins", quality.STAGED_COIN_CHECKS)
+    """Every metadata snapshot row, typed; symbols upper-cased. Missing symbols are reported, and their rows kept."""
+    return _published(
+        spark, staging.type_coins(raw_coins(spark, root)), "stg_coins", quality.STAGED_COIN_CHECKS, stop=False
+    )
 
 
 def quarantine_invalid_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -303,8 +307,8 @@ def land_raw_batch(spark: SparkSession, root: str, loaded_at: str = LANDED_AT) -
     spark = _prep(spark)
     batch = payloads.flatten_market_chart(read_table(spark, root, "chart_payloads")).drop("fetch_id")
     log_root = new_location(spark, "raw_prices_log")
-    land_raw(batch, log_root, "prices", loaded_at)
-    return read_raw(spark, [table_path(root, "raw_prices"), log_root], "prices")
+    landed = land_raw(batch, log_root, "prices", loaded_at)
+    return read_raw(spark, [table_path(root, "raw_prices"), *([log_root] if landed else [])], "prices")
 
 
 # -- cursors and ingestion ---------------------------------------------------

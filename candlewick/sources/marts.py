@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,19 +28,35 @@ def materialize(df: DataFrame, name: str, kind: str = "table", location: str | N
     return back.select(df.columns)
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder on the file system it is on; nothing happens if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path(source)):
+        files.mkdirs(path(target).getParent())
+        if not files.rename(path(source), path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+
 def export_marts(marts: dict[str, DataFrame], out: str) -> DataFrame:
-    """Overwrite one Parquet export per mart under ``out`` and report ``(mart, n_rows)``.
+    """Replace one Parquet export per mart under ``out`` and report ``(mart, n_rows)``.
 
-    Row counts come from a metric observed during the write, so counting costs
+    All marts are first written aside. Only when every one is complete do the
+    new exports take the places of the earlier ones, which move to a folder
+    ``.replaced-...`` beside them; a failure while writing leaves the earlier
+    exports as they were. Row counts come from a metric observed during the write, so counting costs
     no second pass over the data.
     """
     spark = next(iter(marts.values())).sparkSession
-    rows = []
+    base, run, rows = out.rstrip("/"), uuid.uuid4().hex[:12], []
     for name, df in marts.items():
         obs = Observation(f"export_{name}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
-        observed.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+        observed.write.mode("overwrite").parquet(f"{base}/.new-{run}/{name}")
         rows.append((name, int(obs.get["n_rows"])))
+    for name in marts:
+        _move(spark, f"{base}/{name}", f"{base}/.replaced-{run}/{name}")
+        _move(spark, f"{base}/.new-{run}/{name}", f"{base}/{name}")
     return spark.createDataFrame(rows, "mart string, n_rows bigint")
 
 

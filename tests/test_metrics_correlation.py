@@ -7,6 +7,8 @@ import math
 
 import pytest
 
+from candlewick.plans import pipeline
+from candlewick.sources.tables import read_table
 from candlewick.operators import correlation, metrics
 from candlewick.schemas import DAILY_OHLCV
 
@@ -73,9 +75,19 @@ def test_correlation_laws_and_flat_series(spark):
                 assert r.corr_30d == pytest.approx(-1.0)
 
 
-def test_pairs_do_not_depend_on_bucket_count(spark):
+def test_pairs_do_not_depend_on_block_count(spark):
     series = {f"c{i}": [100.0 + ((i * 7 + j * 3) % 11) for j in range(25)] for i in range(6)}
     m = metrics.build_coin_metrics(fact(spark, series))
-    one = sorted(correlation.build_coin_correlations(m, buckets=1).collect())
-    many = sorted(correlation.build_coin_correlations(m, buckets=5).collect())
+    one = sorted(correlation.build_coin_correlations(m, blocks=1).collect())
+    many = sorted(correlation.build_coin_correlations(m, blocks=5).collect())
     assert one == many and len(one) == 15 * 10
+    assert one == sorted(correlation.build_coin_correlations(m).collect())
+
+
+def test_describing_all_relations_starts_no_job(spark, tables):
+    raw = read_table(spark, tables, "raw_prices"), read_table(spark, tables, "raw_coins")
+    spark.sparkContext.setJobGroup("describe", "only plans")
+    pipeline.build_relations(*raw)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("describe")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from candlewick.plans import daily, pipeline
 from candlewick.sources.marts import export_marts, read_mart
+from candlewick.sources.raw import ENTITY_SCHEMAS, land_raw
 from candlewick.sources.tables import read_table, table_path
 from candlewick.streaming.tables import table_exists
 
@@ -41,3 +45,32 @@ def test_daily_run_stops_before_exporting_when_a_check_fails(spark, scratch):
     else:
         assert result.exported is None and not table_exists(spark, ws.exports)
     assert table_exists(spark, ws.state) and table_exists(spark, ws.price_log)
+
+
+def test_failed_export_leaves_earlier_ones(spark, scratch):
+    good = spark.range(3)
+    export_marts({"a": good, "b": good}, scratch)
+    broken = good.select(F.raise_error(F.lit("stop")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        export_marts({"a": spark.range(5), "b": broken}, scratch)
+    assert read_mart(spark, scratch, "a").count() == read_mart(spark, scratch, "b").count() == 3
+
+
+def test_daily_run_exports_all_marts_when_every_check_passes(spark, scratch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    ws = daily.Workspace.at(f"{scratch}/ws", raw_prices=[table_path(root, "raw_prices")],
+                            raw_coins=[os.path.join(root, "checked_coins.parquet")])
+    result = daily.run_daily(
+        spark, ws, read_table(spark, root, "tracked_coins"), read_table(spark, root, "ingest_state"),
+        read_table(spark, root, "chart_payloads"), read_table(spark, root, "markets_payloads"),
+        1785393000, "2026-07-30T06:30:00+00:00",
+    )
+    assert all(r.passed for r in result.report.collect())
+    for name, rows in result.exported.collect():
+        assert read_mart(spark, ws.exports, name).count() == rows
+
+
+def test_empty_batch_lands_nothing(spark, scratch):
+    empty = spark.createDataFrame([], ENTITY_SCHEMAS["prices"])
+    assert land_raw(empty, f"{scratch}/log", "prices", "2026-07-30T06:30:00+00:00") is None
+    assert not os.path.exists(f"{scratch}/log")
