@@ -44,8 +44,12 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _presence(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    owner, feature = features(pa.array(texts, pa.string()))
-    pairs = np.unique(owner * FEATURES + feature)
+    found, done = [np.zeros(0, np.int64)], 0
+    for batch in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])], "text"):
+        owner, feature = features(batch.column("text"))
+        found.append(np.unique((owner + done) * FEATURES + feature))
+        done += batch.num_rows
+    pairs = np.concatenate(found)
     return pairs // FEATURES, pairs % FEATURES
 
 
