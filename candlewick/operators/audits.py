@@ -165,22 +165,15 @@ def payload_log_reconciliation(points: DataFrame, raw: DataFrame) -> DataFrame:
     return out.withColumn("n_missing", F.col("n_points") - F.col("n_landed"))
 
 
-def heavy_series(raw: DataFrame, report_share: float = 0.045, candidate_share: float = 0.04) -> DataFrame:
+def heavy_series(raw: DataFrame, report_share: float = 0.045) -> DataFrame:
     """Coins holding at least ``report_share`` of all raw rows, with their row counts.
 
-    Candidates come from a frequent-items pass (bounded memory per task, a
-    superset of the coins above ``candidate_share``); only those few are then
-    counted exactly, so no per-coin count of the whole log is shuffled.
+    One pass over the log, counted within each task before the shuffle; the
+    total is summed from the same counts.
     """
-    ids = raw.select("coin_id")
-    candidates = ids.stat.freqItems(["coin_id"], support=candidate_share).first()[0]
-    total = ids.count()
-    if not candidates or total == 0:
-        return raw.sparkSession.createDataFrame([], "coin_id string, n_rows_est bigint")
-    counts = ids.where(F.col("coin_id").isin([c for c in candidates if c is not None])).groupBy("coin_id").count()
-    return counts.where(F.col("count") >= F.lit(report_share * total)).select(
-        "coin_id", F.col("count").cast("bigint").alias("n_rows_est")
-    )
+    counts = raw.groupBy("coin_id").agg(F.count(F.lit(1)).alias("n_rows_est"))
+    total = counts.agg(F.sum("n_rows_est")).scalar()
+    return counts.where(F.col("coin_id").isNotNull() & (F.col("n_rows_est") >= F.lit(report_share) * total))
 
 
 def approx_daily_coins(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -191,10 +184,14 @@ def approx_daily_coins(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def stale_series(tracked: DataFrame, staged: DataFrame, max_age_hours: int = 24) -> DataFrame:
-    """Tracked coins whose newest valid tick is over ``max_age_hours`` behind the newest tick overall."""
-    last = staged.groupBy("coin_id").agg(F.max("price_at").alias("last_tick_at"))
-    as_of = staged.agg(F.max("price_at")).scalar()
+def stale_series(tracked: DataFrame, raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
+    """Tracked coins whose newest valid tick is over ``max_age_hours`` behind the newest tick overall.
+
+    Repeated instants don't change a maximum, so the raw log is reduced to one
+    row per coin without staging it.
+    """
+    last = raw.where(is_valid_price()).groupBy("coin_id").agg(epoch_ms_to_timestamp(F.max("ts_ms")).alias("last_tick_at"))
+    as_of = last.agg(F.max("last_tick_at")).scalar()
     joined = tracked.select("coin_id").join(last, "coin_id", "left")
     behind_us = F.unix_micros(as_of) - F.unix_micros("last_tick_at")
     stale = F.col("last_tick_at").isNull() | (behind_us > F.lit(max_age_hours * 3600 * 1_000_000))

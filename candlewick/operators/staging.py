@@ -38,25 +38,31 @@ def type_prices(raw: DataFrame) -> DataFrame:
 def dedupe_latest(df: DataFrame, keys: list[str], order: str = "loaded_at") -> DataFrame:
     """Keep the whole most recently loaded row per key, NULL fields included.
 
-    When every column is numeric or a time, one ``max_by(column, order)`` per
-    column keeps fixed-width buffers, so Spark plans a hash aggregate with a
-    map-side partial step (a struct-valued ``max_by`` would force a sort of
-    every row). Rows tied on key and load time are identical copies, so every
-    column is taken from the same row.
+    Rows that also share their load time are ranked by a hash of their values,
+    so the choice never depends on the order of the input. When every column
+    is numeric or a time, one ``max_by`` per column keeps fixed-width buffers,
+    so Spark plans a hash aggregate with a map-side partial step (a
+    struct-valued ``max_by`` would force a sort of every row).
     """
     rest = [c for c in df.columns if c not in keys and c != order]
+    values = F.xxhash64(*rest) if rest else F.lit(0)
     if all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in rest):
-        picks = [F.max_by(F.col(c), F.col(order)).alias(c) for c in rest]
-        return df.groupBy(*keys).agg(*picks, F.max(order).alias(order)).select(df.columns)
+        # load time and hash in one number: the time in the upper digits, the hash in the lower 64 bits
+        time = F.coalesce(F.unix_micros(order), F.lit(-(1 << 61))).cast("decimal(19,0)")
+        ranked = df.withColumn("_rank", time * F.lit(str(1 << 64)).cast("decimal(20,0)") + values.cast("decimal(19,0)"))
+        picks = [F.max_by(F.col(c), F.col("_rank")).alias(c) for c in rest]
+        return ranked.groupBy(*keys).agg(*picks, F.max(order).alias(order)).select(df.columns)
     # text columns would force a sort-based aggregate over every row: find each key's latest load time with a
-    # hash aggregate, keep the rows loaded then (a semi join), and drop the remaining exact copies
+    # hash aggregate, keep the rows loaded then (a semi join), and choose among the few that are left
     cols = [*keys, order]
     latest = df.groupBy(*keys).agg(F.max(order).alias(order)).select([F.col(c).alias(f"_l_{c}") for c in cols])
     same = [df[c].eqNullSafe(latest[f"_l_{c}"]) for c in cols]
     cond = same[0]
     for c in same[1:]:
         cond = cond & c
-    return df.join(latest, cond, "left_semi").dropDuplicates(keys).select(df.columns)
+    newest = df.join(latest, cond, "left_semi")
+    chosen = newest.groupBy(*keys).agg(F.max_by(F.struct(*rest, order), values).alias("_row"))
+    return chosen.select(*keys, "_row.*").select(df.columns)
 
 
 def stage_prices(raw: DataFrame) -> DataFrame:

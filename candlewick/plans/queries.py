@@ -182,11 +182,13 @@ def latest_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_rank_correlations(spark: SparkSession, root: str) -> DataFrame:
-    """Pair correlations among the fifty best-ranked coins of the current dimension."""
+    """Pair correlations among the fifty best-ranked coins of the current dimension, the only ones whose ticks are staged."""
     dim = dimension.current_dimension(staging.type_coins(raw_coins(spark, root)))
     universe = dimension.ranked_universe(dim, 50)
-    fct_metrics = materialize(coin_metrics(spark, root), "fct_coin_metrics", location=new_location(spark, "fct_coin_metrics"))
-    return correlation.build_coin_correlations(fct_metrics, universe=universe)
+    ticks = staging.stage_prices(raw_prices(spark, root).join(universe, "coin_id", "left_semi"))
+    fct_metrics = materialize(metrics.build_coin_metrics(candles.build_daily_ohlcv(ticks)), "fct_coin_metrics",
+                              location=new_location(spark, "fct_coin_metrics"))
+    return correlation.build_coin_correlations(fct_metrics)
 
 
 def metrics_with_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -265,8 +267,7 @@ def approx_daily_coins(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, root: str) -> DataFrame:
     """Tracked coins more than a day behind the newest tick, or without ticks."""
-    staged = staging.stage_prices(raw_prices(spark, root))
-    return audits.stale_series(read_table(_prep(spark), root, "tracked_coins"), staged)
+    return audits.stale_series(read_table(_prep(spark), root, "tracked_coins"), raw_prices(spark, root))
 
 
 def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +328,9 @@ def plan_fetch_windows(spark: SparkSession, root: str, now_s: int = NOW_S) -> Da
 
 def extract_increment(spark: SparkSession, root: str, now_s: int = NOW_S) -> DataFrame:
     """Ticks of each planned coin inside its fetch window, from the raw log as the source."""
-    return watermarks.extract_increment(raw_prices(spark, root), plan_fetch_windows(spark, root, now_s))
+    oldest = now_s - watermarks.MAX_WINDOW_DAYS * watermarks.DAY_S
+    reachable = raw_prices(spark, root).where(F.col("ts_ms").between(oldest * 1000, now_s * 1000 + 999))
+    return watermarks.extract_increment(reachable, plan_fetch_windows(spark, root, now_s))
 
 
 def batch_watermarks(spark: SparkSession, root: str) -> DataFrame:
@@ -495,7 +498,7 @@ def stream_latest_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_quarantine_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Invalid raw ticks routed by a resumable stream to an append-only quarantine table."""
+    """Invalid raw ticks set aside by a resumable stream that passes the valid ones on to a staged table."""
     return streams.stream_quarantine(spark, table_path(root, "raw_prices"),
                                      _stream_root(spark, "stream_quarantine_ticks"))
 

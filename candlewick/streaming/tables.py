@@ -4,8 +4,7 @@ Two shapes are used. Small per-coin tables are written whole as one version
 per micro-batch (``batch=N``); a replayed batch overwrites its own version and
 readers take the newest complete one. Large keyed tables are partitioned by a
 column (a date, a run) and only the partitions a micro-batch touches are
-rewritten: merged rows are staged in a scratch folder first, then swapped in
-by dynamic partition overwrite.
+rewritten (``MergedTable``).
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.sources.tables import data_files
+from candlewick.sources.tables import has_data
 
 
 def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
@@ -70,45 +69,67 @@ def read_all_versions(spark: SparkSession, root: str, schema: T.StructType, befo
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
-    return bool(data_files(spark, location))
+    return has_data(spark, location)
 
 
 def read_partitioned(spark: SparkSession, location: str, schema: T.StructType, columns: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(location).select(columns)
 
 
-def merge_partitions(
-    spark: SparkSession,
-    location: str,
-    updates: DataFrame,
-    partition_col: str,
-    resolve: Callable[[DataFrame], DataFrame],
-    schema: T.StructType,
-    scratch_root: str,
-) -> list:
-    """Merge ``updates`` into the table at ``location``, rewriting only the partitions they touch.
-
-    ``resolve`` maps existing rows of the touched partitions plus the updates
-    to the new content of those partitions; it must be idempotent (merging
-    the same updates twice gives the same rows). The touched partition values
-    are collected (one per date or run in the micro-batch) so the read of
-    existing rows is a static partition-pruned scan. Returns those values.
+class MergedTable:
+    """A table partitioned by a column that micro-batches are merged into; a stop at any point does no harm.
+
+    The new content of all partitions that a micro-batch touches is first
+    written to a scratch folder named by the batch, then swapped in. A restart
+    repeats the last batch: if its scratch folder is complete, only the swap is
+    repeated, so rows are neither lost nor counted twice.
     """
-    columns = [f.name for f in schema.fields]
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return []
-    if not table_exists(spark, location):
-        rebalanced(resolve(updates.select(columns)).select(columns), partition_col).write.partitionBy(
-            partition_col).mode("overwrite").parquet(location)
-        return touched
-    existing = read_partitioned(spark, location, schema, columns).where(F.col(partition_col).isin(touched))
-    merged = resolve(existing.unionByName(updates.select(columns)))
-    scratch = f"{scratch_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.select(columns).write.mode("errorifexists").parquet(scratch)
-    (rebalanced(spark.read.schema(schema).parquet(scratch).select(columns), partition_col).write.partitionBy(partition_col)
-        .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location))
-    return touched
+
+    def __init__(self, spark: SparkSession, location: str, partition_col: str, schema: T.StructType,
+                 resolve: Callable[[DataFrame], DataFrame], scratch_root: str):
+        """``resolve`` maps the existing rows of touched partitions plus the updates to their new content."""
+        self.spark, self.location, self.partition_col, self.schema = spark, location, partition_col, schema
+        self.resolve, self.scratch_root = resolve, scratch_root.rstrip("/")
+        self._written: list[str] = []
+
+    def merge(self, updates: DataFrame, batch_id: int) -> list:
+        """Merge the rows of micro-batch ``batch_id``; returns the partition values it touched."""
+        self._drop_committed()
+        merged = self._complete(batch_id)
+        if merged is None:
+            columns = [f.name for f in self.schema.fields]
+            touched = [r[0] for r in updates.select(self.partition_col).distinct().collect()]
+            if not touched:
+                return []
+            rows = updates.select(columns)
+            if table_exists(self.spark, self.location):
+                existing = read_partitioned(self.spark, self.location, self.schema, columns)
+                rows = existing.where(F.col(self.partition_col).isin(touched)).unionByName(rows)
+            merged = f"{self.scratch_root}/batch={batch_id}/{uuid.uuid4().hex}"
+            self.resolve(rows).select(columns).write.mode("errorifexists").parquet(merged)
+            self._written.append(merged)
+        content = self.spark.read.schema(self.schema).parquet(merged)
+        self.swap(content)
+        return [r[0] for r in content.select(self.partition_col).distinct().collect()]
+
+    def swap(self, content: DataFrame) -> None:
+        """Put the merged partitions in the place of the old ones."""
+        replace_partitions(self.spark, self.location, content, self.partition_col)
+
+    def _complete(self, batch_id: int) -> str | None:
+        """The folder in which an earlier, stopped run finished merging this batch."""
+        jvm, folder, fs = _fs(self.spark, f"{self.scratch_root}/batch={batch_id}")
+        for found in fs.listStatus(folder) if fs.exists(folder) else []:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(found.getPath(), "_SUCCESS")):
+                return found.getPath().toString()
+        return None
+
+    def _drop_committed(self) -> None:
+        """Remove what this run wrote for earlier batches: a new batch only starts when they are committed."""
+        for path in self._written:
+            _, folder, fs = _fs(self.spark, path)
+            fs.delete(folder, True)
+        self._written.clear()
 
 
 def replace_partitions(spark: SparkSession, location: str, rows: DataFrame, partition_col: str) -> None:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from candlewick import schemas
@@ -18,6 +21,7 @@ from candlewick.plans import refresh
 from candlewick.sources.raw import land_raw, read_raw
 from candlewick.sources.tables import read_table, table_path
 from candlewick.streaming import jobs as streams
+from candlewick.streaming.tables import MergedTable
 
 
 def _pandas_candles(staged: pd.DataFrame) -> pd.DataFrame:
@@ -210,3 +214,67 @@ def test_stream_dimension_resumes_to_the_batch_dimension(spark, tables, scratch)
     coins.where(F.col("_loaded_at").isin(loads[half:])).write.parquet(f"{log}/load_id=1")
     got = sorted(streams.stream_dimension(spark, log, state).collect())
     assert got == sorted(q.build_dim_coin(spark, tables).collect())
+
+
+def _two_runs(spark, log):
+    """Made-up ticks: the second run revises one price, repeats a row and adds a day."""
+    day = int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    first, second = "2026-01-02T06:00:00+00:00", "2026-01-03T06:00:00+00:00"
+    runs = [
+        [("a", day, 1.0, None, 5.0, first), ("b", day, 2.0, 3.0, None, first), ("b", day + 1, None, 3.0, 1.0, first)],
+        [("a", day, 1.5, None, 5.0, second), ("a", day + 86_400_000, 7.0, None, 5.0, second),
+         ("a", day + 86_400_000, 7.0, None, 5.0, second), ("b", day, 2.0, 3.0, None, second)],
+    ]
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, schemas.RAW_PRICES).coalesce(1).write.parquet(f"{log}/load_id={i}")
+
+
+@pytest.mark.parametrize("moment", ["inside the swap", "after the swap"])
+@pytest.mark.parametrize("job", [streams.stream_stage, streams.stream_refresh, streams.stream_load_quality])
+def test_stop_inside_a_micro_batch_changes_nothing(spark, scratch, monkeypatch, job, moment):
+    log = f"{scratch}/log"
+    _two_runs(spark, log)
+    expected = sorted(job(spark, log, f"{scratch}/whole", max_files=1).collect(), key=str)
+    swap, calls = MergedTable.swap, []
+
+    def stopped(self, content):
+        calls.append(self.location)
+        if len(calls) == 2:
+            if moment == "after the swap":
+                swap(self, content)
+            else:
+                shutil.rmtree(next(Path(self.location).glob("*=*")))
+            raise RuntimeError("stopped")
+        swap(self, content)
+
+    monkeypatch.setattr(MergedTable, "swap", stopped)
+    with pytest.raises(StreamingQueryException):
+        job(spark, log, f"{scratch}/stopped", max_files=1)
+    monkeypatch.undo()
+    assert sorted(job(spark, log, f"{scratch}/stopped", max_files=1).collect(), key=str) == expected
+
+
+def test_quarantine_stream_passes_valid_rows_on(spark, scratch):
+    log = f"{scratch}/log"
+    _two_runs(spark, log)
+    bad = streams.stream_quarantine(spark, log, f"{scratch}/job", max_files=1).collect()
+    assert [(r.coin_id, r.reason) for r in bad] == [("b", "null_price")]
+    staged = streams.read_staged(spark, f"{scratch}/job").collect()
+    assert sorted(staged) == sorted(staging.stage_prices(read_raw(spark, log)).collect())
+
+
+def test_types_may_differ_inside_one_folder(spark, scratch):
+    for i, kind in enumerate(["bigint", "double"]):
+        spark.range(1).selectExpr("'a' coin_id", f"{i}L ts_ms", f"cast(5 as {kind}) price_usd").write.mode("append").parquet(f"{scratch}/log")
+    rows = read_raw(spark, f"{scratch}/log").orderBy("ts_ms").collect()
+    assert [(r.ts_ms, r.price_usd, r._loaded_at) for r in rows] == [(0, 5.0, None), (1, 5.0, None)]
+    assert read_raw(spark, f"{scratch}/none").isEmpty()
+
+
+def test_ties_on_load_time_do_not_depend_on_input_order(spark):
+    at = "2026-01-02T06:00:00+00:00"
+    rows = [("a", i % 5, 1.0 + i, None if i % 3 else 2.0, float(i), at) for i in range(40)]
+    stage = lambda rows: sorted(staging.stage_prices(spark.createDataFrame(rows, schemas.RAW_PRICES)).collect())
+    staged = stage(rows)
+    assert len(staged) == 5 and staged == stage(rows[::-1])
+    assert {(r.price_usd, r.volume_24h_usd) for r in staged} <= {(r[2], r[4]) for r in rows}
