@@ -158,3 +158,18 @@ def metrics_with_dimension(metrics: DataFrame, dim: DataFrame) -> DataFrame:
     """Every metrics row with its coin's current symbol, name and rank (NULL when unknown)."""
     d = dim.select("coin_id", "symbol", "coin_name", "market_cap_rank")
     return metrics.join(d, "coin_id", "left")
+
+
+def summarise_exports(dim: DataFrame, candles: DataFrame, metrics: DataFrame, corrs: DataFrame) -> DataFrame:
+    """One row per coin in any of the four marts: its snapshot time, last close and number of rows in each."""
+    per_candle = candles.groupBy("coin_id").agg(
+        F.count(F.lit(1)).alias("n_candles"), F.max("price_date").alias("last_date"),
+        F.max_by("close_usd", "price_date").alias("last_close_usd"),
+    )
+    per_metric = metrics.groupBy("coin_id").agg(F.count(F.lit(1)).alias("n_metrics"))
+    named = corrs.select(F.explode(F.array("base_coin_id", "quote_coin_id")).alias("coin_id"))
+    per_pair = named.groupBy("coin_id").agg(F.count(F.lit(1)).alias("n_correlations"))
+    out = dim.select("coin_id", "snapshot_at")
+    for part in (per_candle, per_metric, per_pair):
+        out = out.join(part, "coin_id", "full_outer")
+    return out.fillna(0, ["n_candles", "n_metrics", "n_correlations"])

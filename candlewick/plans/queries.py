@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from candlewick import session as session_conf
 from candlewick.functions import parse_timestamp
-from candlewick.operators import audits, candles, correlation, dimension, metrics, quality, serving, staging, watermarks
+from candlewick.operators import audits, candles, correlation, dimension, market, metrics, quality, serving, staging, watermarks
 from candlewick.plans import daily, ingest, pipeline, refresh
 from candlewick.sources import payloads
 from candlewick.sources.marts import export_marts as publish_marts
-from candlewick.sources.marts import materialize
+from candlewick.sources.marts import materialize, read_mart
 from candlewick.sources.raw import land_raw, read_raw
 from candlewick.sources.tables import read_table, table_path
 from candlewick.streaming import jobs as streams
@@ -435,20 +435,44 @@ def export_marts_of(rel: pipeline.Relations, out: str) -> DataFrame:
     return publish_marts(rel.marts(), out)
 
 
+def _daily_run(spark: SparkSession, root: str, coins: str, now_s: int, loaded_at: str) -> tuple[daily.Workspace, daily.RunResult]:
+    """The daily run over a fresh workspace that starts from the given logs."""
+    ws = daily.Workspace.at(new_location(spark, "daily_run"), raw_prices=[table_path(root, "raw_prices")],
+                            raw_coins=[table_path(root, coins)])
+    fetched = [read_table(spark, root, name) for name in ("tracked_coins", "ingest_state", "chart_payloads", "markets_payloads")]
+    return ws, daily.run_daily(spark, ws, *fetched, now_s, loaded_at)
+
+
 def daily_refresh(spark: SparkSession, root: str, now_s: int = NOW_S, loaded_at: str = INGEST_LOADED_AT) -> DataFrame:
     """The daily run over a fresh workspace seeded with the given logs; returns its check report."""
+    return _daily_run(_prep(spark), root, "raw_coins", now_s, loaded_at)[1].report
+
+
+def daily_refresh_exports(spark: SparkSession, root: str, now_s: int = NOW_S, loaded_at: str = INGEST_LOADED_AT) -> DataFrame:
+    """What a daily run over the repaired metadata log publishes, read back and summed up per coin.
+
+    No rows if a check fails, since nothing is published then.
+    """
     spark = _prep(spark)
-    ws = new_location(spark, "daily_run")
-    return daily.run_daily(
-        spark,
-        daily.Workspace.at(ws, raw_prices=[table_path(root, "raw_prices")], raw_coins=[table_path(root, "raw_coins")]),
-        read_table(spark, root, "tracked_coins"),
-        read_table(spark, root, "ingest_state"),
-        read_table(spark, root, "chart_payloads"),
-        read_table(spark, root, "markets_payloads"),
-        now_s,
-        loaded_at,
-    ).report
+    ws, result = _daily_run(spark, root, "checked_coins", now_s, loaded_at)
+    if result.exported is None:
+        return spark.createDataFrame([], "coin_id string, snapshot_at timestamp, n_candles bigint, last_date date, "
+                                         "last_close_usd double, n_metrics bigint, n_correlations bigint")
+    marts = ("dim_coin", "fct_daily_ohlcv", "fct_coin_metrics", "fct_coin_correlations")
+    return serving.summarise_exports(*[read_mart(spark, ws.exports, name) for name in marts])
+
+
+def gated_build(spark: SparkSession, root: str) -> DataFrame:
+    """Every relation built layer by layer, none on one that failed its checks; returns what became of each."""
+    return pipeline.build_gated(raw_prices(spark, root), raw_coins(spark, root), new_location(spark, "gated_marts"))
+
+
+def check_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Which coins cause each failed check, and how often; the failing rows are kept in a table."""
+    rel = pipeline.write_marts(pipeline.build_relations(raw_prices(spark, root), raw_coins(spark, root)),
+                               new_location(spark, "marts"))
+    kept = materialize(pipeline.failing_rows(rel), "failing_rows", location=new_location(spark, "failing_rows"))
+    return kept.groupBy("relation", "check", "coin_id").agg(F.count(F.lit(1)).alias("n_failures"))
 
 
 # -- streaming ---------------------------------------------------------------
@@ -513,3 +537,35 @@ def intraday_gap_report(spark: SparkSession, root: str) -> DataFrame:
 def symbol_history(spark: SparkSession, root: str) -> DataFrame:
     """Every change of symbol or name between a coin's consecutive metadata snapshots."""
     return audits.symbol_history(staging.type_coins(raw_coins(spark, root)))
+
+
+# -- the market and single coins ----------------------------------------------
+
+def _metrics_table(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(coin_metrics(spark, root), "fct_coin_metrics", location=new_location(spark, "fct_coin_metrics"))
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """Capitalisation-weighted market return per day and the level it adds up to."""
+    return market.market_index(coin_metrics(spark, root))
+
+
+def market_beta(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each coin's return follows the market's, over its last 30 rows."""
+    table = _metrics_table(spark, root)
+    return market.market_beta(table, market.market_index(table))
+
+
+def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every fall of a coin below its earlier peak, with its depth and recovery."""
+    return market.drawdown_episodes(coin_metrics(spark, root))
+
+
+def correlation_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair, how much its correlation moved over the last seven dates that both coins share."""
+    return correlation.correlation_stability(correlation.build_coin_correlations(_metrics_table(spark, root)))
+
+
+def build_coin_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a coin's metadata with the span in which it held, written as a table."""
+    return _published(spark, dimension.coin_history(staging.type_coins(raw_coins(spark, root))), "coin_history", None)
