@@ -2,7 +2,8 @@
 
 A template and a stretch of text are aligned on the words that are unique in both: the longest increasing subsequence of
 these anchors is kept, and the gaps between neighbouring anchors are aligned in the same way. The share of the template
-that finds a partner is its coverage, so a notice is found with words changed, left out or added.
+that finds a partner is its coverage, so a notice is found with words changed, left out or added. The words that tell one
+license from another must find a partner, and where several templates fit the same words the one that explains most wins.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,12 @@ TEMPLATES = {
 }
 #: Share of a template that must be matched.
 COVERAGE = 0.8
+#: Words that tell one license from another. Those among a template's first OPENING words must be matched.
+IDENTIFYING = (
+    "Apache MIT BSD ISC GNU GPL LGPL AGPL Lesser Affero Mozilla MPL Eclipse EPL CC CC0 BY SA NC ND Attribution ShareAlike "
+    "NonCommercial NoDerivatives reserved 2 3"
+)
+OPENING = 16
 
 #: Bytes between words: everything in ASCII but letters and digits.
 _BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -80,43 +88,102 @@ def _hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return word_hashes(data, starts, ends), starts, ends, owner, offsets
 
 
+class _Pattern(NamedTuple):
+    """A template's words, how many must be matched, and those that must be among them."""
+
+    license: str
+    words: np.ndarray
+    need: int
+    identifying: np.ndarray
+
+    def aligned(self, text: np.ndarray, at: int, end: int) -> list[tuple[int, int]]:
+        """Pairs of places in the text and the template, from a stretch that begins at `at` or where the notice does."""
+        width = len(self.words) * 3 // 2 + 1
+        pairs = align(text[at : min(at + width, end)].tolist(), self.words.tolist())
+        early = sorted(i - j for i, j in pairs)[len(pairs) // 4] if len(pairs) >= self.need else 0
+        if early > 0:
+            again = align(text[at + early : min(at + early + width, end)].tolist(), self.words.tolist())
+            if len(again) > len(pairs):
+                return [(at + early + i, j) for i, j in again]
+        return [(at + i, j) for i, j in pairs]
+
+    def notices(self, text: np.ndarray, code: np.ndarray, inside: np.ndarray, must: np.ndarray, last: np.ndarray) -> Iterator[list]:
+        """The aligned pairs of each notice. `code` numbers the words of the text, `inside` tells which numbers belong to
+        the template and `must` has those of its identifying words."""
+        belongs = inside[code]
+        seen, places = np.concatenate([[0], np.cumsum(belongs)]), np.flatnonzero(belongs)
+        stops = np.minimum(places + len(self.words) * 3 // 2 + 1, last[places])
+        full = seen[stops] - seen[places] >= self.need
+        places, stops = places[full], stops[full]
+        for word in must:
+            where = np.flatnonzero(code == word)
+            full = np.searchsorted(where, stops) > np.searchsorted(where, places)
+            places, stops = places[full], stops[full]
+        after = 0
+        for at in places.tolist():
+            if at < after:
+                continue
+            pairs = self.aligned(text, at, last[at])
+            if len(pairs) < self.need:
+                # A stretch gains at most one match for each word that it moves on.
+                after = at + 1 + (self.need - len(pairs)) // 2
+            elif np.isin(self.identifying, self.words[[j for _, j in pairs]]).all():
+                after = pairs[-1][0] + 1
+                yield pairs
+
+
+def _patterns(templates: Mapping[str, str | Sequence[str]], coverage: float) -> list[_Pattern]:
+    texts = [(name, t) for name, given in templates.items() for t in ([given] if isinstance(given, str) else given)]
+    hashes, _, _, owner, _ = _hashes(pa.array([IDENTIFYING, *(t for _, t in texts)], pa.string()))
+    found = []
+    for i, (name, _) in enumerate(texts, 1):
+        own = hashes[owner == i]
+        found.append(_Pattern(name, own, int(np.ceil(coverage * len(own))), np.intersect1d(own[:OPENING], hashes[owner == 0])))
+    return found
+
+
+def _best(found: list[tuple[_Pattern, list[tuple[int, int]]]]) -> Iterator[tuple[_Pattern, list[tuple[int, int]]]]:
+    """The notices without those whose identifying words belong to one with more matches."""
+    taken: set[int] = set()
+    for pattern, pairs in sorted(found, key=lambda f: (-len(f[1]), len(f[0].words), f[0].license)):
+        telling = np.isin(pattern.words, pattern.identifying)
+        own = [i for i, j in pairs if telling[j] or not len(pattern.identifying)]
+        if 2 * sum(i in taken for i in own) <= len(own):
+            taken.update(i for i, _ in pairs)
+            yield pattern, pairs
+
+
 def find_notices(
-    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, coverage: float = COVERAGE, id_column: str = "doc_id",
+    docs: DataFrame, templates: Mapping[str, str | Sequence[str]] = TEMPLATES, coverage: float = COVERAGE, id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """One row (id, license, coverage, start, end) for each notice in a text; start and end are places in its UTF-8 bytes.
 
     Words are runs of letters and digits, A-Z lower-cased. Only stretches one and a half times as long as the template
-    are aligned, and only where enough of its words occur at all, which loses no notice of that length. NULL and empty
-    texts have no notice. Repeated rows give repeated results. Other columns are not used.
+    are aligned, and only where enough of its words occur at all, which loses no notice of that length. A license may have
+    several templates. A notice within a longer one of the same words, such as `CC BY` in `CC BY-NC`, is not reported.
+    NULL and empty texts have no notice. Repeated rows give repeated results. Other columns are not used.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    names = list(templates)
-    hashes, _, _, owner, _ = _hashes(pa.array([templates[name] for name in names], pa.string()))
-    patterns = [hashes[owner == i] for i in range(len(names))]
+    patterns = _patterns(templates, coverage)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, member = np.unique(np.concatenate(patterns)), []
-        for pattern in patterns:
-            member.append(np.append(np.isin(known, pattern), False))
+        known = np.unique(np.concatenate([p.words for p in patterns]))
         index = HashIndex(known)
+        members = [np.append(np.isin(known, p.words), False) for p in patterns]
+        musts = [np.searchsorted(known, p.identifying) for p in patterns]
         for batch in slices(batches, "text"):
-            found, starts, ends, owner, offsets = _hashes(batch.column("text"))
-            code, hits = index.find(found), []
-            last = np.searchsorted(owner, owner, "right")
-            for name, pattern, inside in zip(names, patterns, member, strict=True):
-                belongs = inside[code]
-                seen, need = np.concatenate([[0], np.cumsum(belongs)]), int(np.ceil(coverage * len(pattern)))
-                places = np.flatnonzero(belongs)
-                stops = np.minimum(places + len(pattern) * 3 // 2 + 1, last[places])
-                after = 0
-                for at, stop in _enough(places, stops, seen, need):
-                    if at >= after:
-                        pairs = align(found[at:stop].tolist(), pattern.tolist())
-                        if len(pairs) >= need:
-                            after, text = at + pairs[-1][0] + 1, owner[at]
-                            span = starts[at + pairs[0][0]] - offsets[text], ends[after - 1] - offsets[text]
-                            hits.append((text, name, len(pairs) / len(pattern), *map(int, span)))
+            words, starts, ends, owner, offsets = _hashes(batch.column("text"))
+            code, last = index.find(words), np.searchsorted(owner, owner, "right")
+            present, notices, hits = np.bincount(code + 1, minlength=len(known) + 1)[1:] > 0, [], []
+            for pattern, inside, must in zip(patterns, members, musts, strict=True):
+                if present[must].all():
+                    notices += [(pattern, pairs) for pairs in pattern.notices(words, code, inside, must, last)]
+            for pattern, pairs in _best(notices):
+                first, final = pairs[0][0], pairs[-1][0]
+                text = owner[first]
+                span = starts[first] - offsets[text], ends[final] - offsets[text]
+                hits.append((text, pattern.license, len(pairs) / len(pattern.words), *map(int, span)))
             columns = list(zip(*sorted(hits), strict=True)) or [()] * 5
             types = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
             arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
@@ -127,9 +194,3 @@ def find_notices(
     kind = docs.schema["id"].dataType.simpleString()
     out = docs.mapInArrow(run, f"id {kind}, license string, coverage double, start long, end long")
     return out.withColumnRenamed("id", id_column)
-
-
-def _enough(places: np.ndarray, stops: np.ndarray, seen: np.ndarray, need: int) -> Iterator[tuple[int, int]]:
-    """The stretches that hold enough of a template's words."""
-    full = seen[stops] - seen[places] >= need
-    return zip(places[full].tolist(), stops[full].tolist(), strict=True)

@@ -182,6 +182,26 @@ def test_license_notices_with_changed_words(spark):
     assert found == {(0, "MIT"), (3, "long")}
 
 
+def _licenses(spark, texts, *templates):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_notices(docs, *templates).select("doc_id", "license").collect()
+    return [sorted(name for i, name in found if i == k) for k in range(len(texts))]
+
+
+def test_license_notices_that_differ_in_the_deciding_word(spark):
+    templates = {
+        "MIT": "Released under the MIT License", "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+        "CC-BY": "Licensed under CC BY 4.0", "CC-BY-NC": "Licensed under CC BY-NC 4.0",
+    }
+    texts = [
+        "Released under the BSD License", "Licensed under CC BY 4.0", "Licensed under CC BY-NC 4.0",
+        "Licensed under the Mozilla Public License, Version 2.0",
+        "Licensed under the MIT License or the Apache License, Version 2.0",
+    ]
+    assert _licenses(spark, texts, templates) == [[], ["CC-BY"], ["CC-BY-NC"], [], ["Apache-2.0", "MIT"]]
+    assert _licenses(spark, ["Licensed under CC BY-SA 4.0"], {"CC-BY-NC": templates["CC-BY-NC"]}) == [[]]
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = [None, "", "no scheme/x", "http://A.Example.NET/en/1?q#f", "http://example.network/en/", "https://b.net", "x://c.net/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
