@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -20,19 +21,79 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.text import LOWER, HashIndex, slices, utf8, word_hashes, words
 
-#: Notices in common use.
+_TEXTS = files("candlewick.llm") / "license_texts"
+
+
+def _text(name: str) -> str:
+    return (_TEXTS / f"{name}.txt").read_text("utf-8")
+
+
+def _named(name: str, short: str) -> tuple[str, ...]:
+    """The ways to name a license in one line."""
+    return f"Licensed under the {name}", f"Released under the {short} License", f"SPDX-License-Identifier: {short}"
+
+
+def _gnu(kind: str, short: str) -> tuple[str, ...]:
+    return (
+        f"licensed under the GNU {kind} Public License, version", f"Licensed under the {short}, version",
+        f"Licensed under the GNU {short}", f"SPDX-License-Identifier: {short}",
+    )
+
+
+def _gnu_later(kind: str) -> str:
+    return (
+        f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the "
+        "Free Software Foundation"
+    )
+
+
+def _creative_commons(kind: str, short: str) -> tuple[str, ...]:
+    """The long and the short notice, and the sentence that opens the legal code."""
+    return (
+        f"licensed under a Creative Commons {kind} 4.0 International License", f"Licensed under CC {short} 4.0",
+        f"SPDX-License-Identifier: CC-{short}-4.0",
+        f"the terms and conditions of this Creative Commons {kind} 4.0 International Public License",
+    )
+
+
+#: Notices and full texts in common use, by license.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL": "licensed under the GNU General Public License, version",
-    "GPL-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-    "by the Free Software Foundation",
-    "MIT": "Released under the MIT License",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files, to deal in the Software without restriction",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met",
-    "CC-BY": "licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC": "Licensed under CC BY-NC 4.0",
+    "All-rights-reserved": "All rights reserved",
+    "Apache": _named("Apache License", "Apache"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0", _text("Apache-2.0"),
+    ),
+    "GPL": (*_gnu("General", "GPL"), _text("GPL-2.0"), _text("GPL-3.0")),
+    "GPL-later": _gnu_later("General"),
+    "LGPL": (*_gnu("Lesser General", "LGPL"), _text("LGPL-2.0"), _text("LGPL-2.1"), _text("LGPL-3.0")),
+    "LGPL-later": _gnu_later("Lesser General"),
+    "AGPL": (*_gnu("Affero General", "AGPL"), _text("AGPL-3.0")),
+    "AGPL-later": _gnu_later("Affero General"),
+    "MPL": (
+        *_named("Mozilla Public License", "MPL"), "subject to the terms of the Mozilla Public License, v. 2.0",
+        _text("MPL-1.1"), _text("MPL-2.0"),
+    ),
+    "EPL": _named("Eclipse Public License", "EPL"),
+    "MIT": _named("MIT License", "MIT"),
+    "MIT-permission": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files, to deal in the Software without restriction", _text("MIT"),
+    ),
+    "BSD": (
+        *_named("BSD License", "BSD"), "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met", _text("BSD"),
+    ),
+    "ISC": (
+        *_named("ISC License", "ISC"), "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+        "or without fee is hereby granted", _text("ISC"),
+    ),
+    "CC0": ("Licensed under CC0 1.0", "SPDX-License-Identifier: CC0-1.0", _text("CC0-1.0")),
+    "CC-BY": _creative_commons("Attribution", "BY"),
+    "CC-BY-SA": _creative_commons("Attribution-ShareAlike", "BY-SA"),
+    "CC-BY-ND": _creative_commons("Attribution-NoDerivatives", "BY-ND"),
+    "CC-BY-NC": _creative_commons("Attribution-NonCommercial", "BY-NC"),
+    "CC-BY-NC-SA": _creative_commons("Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+    "CC-BY-NC-ND": _creative_commons("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
 }
 #: Share of a template that must be matched.
 COVERAGE = 0.8

@@ -202,6 +202,31 @@ def test_license_notices_that_differ_in_the_deciding_word(spark):
     assert _licenses(spark, ["Licensed under CC BY-SA 4.0"], {"CC-BY-NC": templates["CC-BY-NC"]}) == [[]]
 
 
+def test_every_common_license_line_and_full_text_is_reported(spark):
+    lines = {
+        "All rights reserved.": "All-rights-reserved", "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+        "Released under the MIT License.": "MIT", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL",
+        "Released under the BSD License": "BSD", "Licensed under CC BY 4.0": "CC-BY", "Licensed under CC BY-SA 4.0": "CC-BY-SA",
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL", "Released under the ISC License": "ISC",
+        "licensed under the GNU Lesser General Public License, version 2.1": "LGPL",
+        "licensed under the GNU Affero General Public License, version 3": "AGPL",
+    }
+    whole = {
+        t: name for name, given in licenses.TEMPLATES.items() if not isinstance(given, str) for t in given if len(t) > 600
+    }
+    assert len(whole) == 13
+    texts = [f"{text('aa', 1)}. {t} {text('bb', 1)}" for t in [*lines, *whole]]
+    assert _licenses(spark, texts) == [[name] for name in [*lines.values(), *whole.values()]]
+
+
+def test_every_license_line_of_the_documents_is_reported(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    line = r"(?i)\b(licensed under|released under|all rights reserved)\b"
+    wanted = {r["doc_id"] for r in docs.where(docs.text.rlike(line)).collect()}
+    assert wanted and wanted == {r["doc_id"] for r in licenses.find_notices(docs).collect()}
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = [None, "", "no scheme/x", "http://A.Example.NET/en/1?q#f", "http://example.network/en/", "https://b.net", "x://c.net/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
