@@ -3,9 +3,10 @@
 The CGK embedding reads a text with a random walk: at each step it writes the current byte and then, depending on a
 random bit for that step and byte, moves on or stays. Two texts a few edits apart soon walk in step again, so edit
 distance becomes Hamming distance, and equal hashes of a few sampled steps find similar texts. Every word of a document
-begins a window. Every word of a benchmark item begins a repetition, so an item leaves dozens of chances to be met, and
-one unharmed stretch of about twenty characters is enough. A meeting fixes where an item-sized window of the document
-must lie; there the exact edit distance decides.
+begins a window, and so does every character of a long run without white space, as in Chinese or dense code. Benchmark
+items begin repetitions in the same way, so an item leaves dozens of chances to be met, and one unharmed stretch of about
+twenty characters is enough. A meeting fixes where an item-sized window of the document
+must lie; there the exact edit distance decides. Short items, which a walk may outrun, are also looked up as they are.
 """
 
 from __future__ import annotations
@@ -17,16 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.text import LOWER, HashIndex, mixed, slices, utf8, words
+from candlewick.llm.text import LOWER, HashIndex, byte_symbols, mixed, prefix_hash, slices, span_hash, utf8, words
 
 #: Steps of the walk, and the sampled steps of each repetition's hash; the first few already rule out most windows.
 STEPS, SAMPLED, EARLY = 40, 16, 5
 #: Independent walks.
 WALKS = 2
+#: Bytes without white space from which on every character begins a window.
+RUN = 24
+#: Items of up to so many bytes are also looked up as they are. In a copy of a longer one, a window with room for a whole
+#: walk begins at its first character or, if that is inside a run of less than RUN bytes, at its second word.
+SHORT = STEPS + RUN
 #: Bytes of benchmark text that are searched for in one pass over the documents.
 ITEM_BYTES = 16 << 20
 #: Grid in bytes on which meetings of the same item count as one.
 _GRID = 32
+#: Meetings worked out at once.
+_MEETINGS = 1 << 20
 
 _random = np.random.RandomState(20240501)
 _MOVES = _random.randint(0, 2, (WALKS, STEPS, 256)).astype(np.int64)
@@ -57,6 +65,59 @@ def _lowered(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([LOWER[data], np.zeros(STEPS + 1, np.uint8)]), offsets
 
 
+def _starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows begin, and the number of the text of each."""
+    starts, ends, owner = words(data, offsets)
+    runs = np.flatnonzero(ends - starts >= RUN)
+    sizes = ends[runs] - starts[runs] - 1
+    inner = np.repeat(starts[runs] + 1 - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    character = data[inner] & 0xC0 != 0x80
+    return np.concatenate([starts, inner[character]]), np.concatenate([owner, np.repeat(owner[runs], sizes)[character]])
+
+
+def _grouped(keys: np.ndarray, items: np.ndarray) -> tuple[HashIndex, np.ndarray, np.ndarray]:
+    """An index of the distinct keys, where the items of each begin, and the items by key."""
+    order = np.argsort(keys, kind="stable")
+    distinct, first = np.unique(keys[order], return_index=True)
+    return HashIndex(distinct), np.append(first, len(order)), items[order]
+
+
+class ShortItems:
+    """Items that are looked up as they are, by the hash of their first 1, 2, 4, 8... bytes and then of the whole."""
+
+    def __init__(self, items: list[bytes]) -> None:
+        self.widths: dict[int, tuple[HashIndex, dict[int, tuple[HashIndex, np.ndarray, np.ndarray]]]] = {}
+        by_length: dict[int, list[int]] = {}
+        for i, item in enumerate(items):
+            if 0 < len(item) <= SHORT:
+                by_length.setdefault(len(item), []).append(i)
+        heads: dict[int, list[np.ndarray]] = {}
+        lengths: dict[int, dict[int, tuple[HashIndex, np.ndarray, np.ndarray]]] = {}
+        for length, found in by_length.items():
+            prefix = prefix_hash(byte_symbols(np.frombuffer(b"".join(items[i] for i in found), np.uint8)))
+            at, width = np.arange(len(found)) * length, 1 << length.bit_length() - 1
+            heads.setdefault(width, []).append(span_hash(prefix, at, at + width))
+            lengths.setdefault(width, {})[length] = _grouped(span_hash(prefix, at, at + length), np.array(found))
+        for width, hashes in heads.items():
+            self.widths[width] = HashIndex(np.unique(np.concatenate(hashes))), lengths[width]
+
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, place) of the first copy of each item in each text."""
+        prefix = prefix_hash(byte_symbols(data)) if self.widths else None
+        for width, (heads, lengths) in self.widths.items():
+            places = np.arange(max(0, len(data) - width + 1))
+            places = places[heads.find(span_hash(prefix, places, places + width)) >= 0]
+            texts = np.searchsorted(offsets, places, "right") - 1
+            for length, (index, first, items) in lengths.items():
+                inside = places + length <= offsets[texts + 1]
+                at, text = places[inside], texts[inside]
+                key = index.find(span_hash(prefix, at, at + length))
+                at, text, key = at[key >= 0], text[key >= 0], key[key >= 0]
+                for k in np.unique(text * len(first) + key, return_index=True)[1]:
+                    for item in items[first[key[k]] : first[key[k] + 1]]:
+                        yield int(text[k]), int(item), int(at[k] - offsets[text[k]])
+
+
 def distances(item: bytes, regions: list[bytes]) -> np.ndarray:
     """The smallest edit distance in bytes between the item and any stretch of each region."""
     width = max(map(len, regions))
@@ -89,7 +150,8 @@ class ItemIndex:
         data, offsets = _lowered(pa.array(texts, pa.string()))
         self.ids, self.tolerance = ids, tolerance
         self.items = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        starts, _, owner = words(data[: offsets[-1]], offsets)
+        self.short = ShortItems(self.items)
+        starts, owner = _starts(data[: offsets[-1]], offsets)
         self.early, self.full = [], []
         for walk in range(WALKS):
             hashes, _, ends, begun = _walk(data, starts, walk, None)
@@ -103,20 +165,25 @@ class ItemIndex:
     def leaks(self, column: pa.Array) -> list[tuple[int, int, int, int]]:
         """(text, item, place in bytes, edits) for each item found in a text, once with the fewest edits."""
         data, offsets = _lowered(column)
-        starts, _, owner = words(data[: offsets[-1]], offsets)
+        starts, owner = _starts(data[: offsets[-1]], offsets)
         met = set()
         for walk in range(WALKS):
             hashes, own, _, _ = _walk(data, starts, walk, self.early[walk])
             index, first, items, places = self.full[walk]
             at = index.find(hashes)
-            for k, start in zip(at[at >= 0], own[at >= 0], strict=True):
-                text = owner[start]
-                for i in range(first[k], first[k + 1]):
-                    met.add((items[i], text, (starts[start] - offsets[text] - places[i]) // _GRID))
+            at, start = at[at >= 0], own[at >= 0]
+            counts = first[at + 1] - first[at]
+            total = np.cumsum(counts)
+            for part in np.split(np.arange(len(at)), np.searchsorted(total, np.arange(_MEETINGS, counts.sum(), _MEETINGS))):
+                n = counts[part]
+                i = np.repeat(first[at[part]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                s = np.repeat(start[part], n)
+                cells = (starts[s] - offsets[owner[s]] - places[i]) // _GRID
+                met.update(zip(*np.unique([items[i], owner[s], cells], axis=1).tolist(), strict=True))
         by_item: dict[int, list[tuple[int, int]]] = {}
         for item, text, cell in met:
             by_item.setdefault(item, []).append((text, cell))
-        best: dict[tuple[int, int], tuple[int, int]] = {}
+        best = {(text, item): (0, place) for text, item, place in self.short.find(data[: offsets[-1]], offsets)}
         for item, found in by_item.items():
             wanted = self.items[item]
             edits = int(self.tolerance * len(wanted))
@@ -149,8 +216,9 @@ def leaks(
 
     A document holds an item if some stretch of its text is at most `tolerance` times the item's length in edits away
     from it (insertions, deletions and replacements of UTF-8 bytes, A-Z lower-cased). `place` is about where, in bytes.
-    Items that a walk of STEPS steps outruns, that is those under about 20 bytes, are too short to be evidence and are
-    never found, nor are NULL and empty texts. Repeated rows give repeated results. Other columns are not used.
+    Every exact copy is found, however short the item and whatever stands around it; only an item of mostly white space may
+    be missed inside a longer word. Of items under about 20 bytes only
+    exact copies are found. NULL and empty texts hold nothing. Repeated rows give repeated results. Other columns are not used.
 
     The benchmark is sent to the tasks in parts of ITEM_BYTES at most, with one pass over the documents for each.
     """

@@ -122,6 +122,18 @@ def test_leaks_are_found_with_edits_and_clean_text_is_not():
     assert {(t - 3, i) for t, i, _, _ in found} == {(i, i) for i in range(20)}
 
 
+def test_exact_copies_are_found_in_unspaced_text_and_of_short_items():
+    r = random.Random(4)
+    chinese = lambda n: "".join(chr(r.randrange(0x4E00, 0x9FA5)) for _ in range(n))
+    code = lambda n: "".join(r.choices("abcxyz()[]=+;.", k=n))
+    items = [make(n) for make in (chinese, code) for n in (7, 13, 20, 40, 65, 120)] + ["Two words", "-" * 70, "x y" * 30]
+    texts = [make(300) + item + make(300) for item in items for make in (chinese, code)]
+    texts += [f"({item})" for item in items] + [None, "", "-" * 5000]
+    found = decontamination.ItemIndex(list(range(len(items))), items, 0.1).leaks(pa.array(texts))
+    wanted = {(t, i) for t, whole in enumerate(texts) for i, item in enumerate(items) if item.lower() in (whole or "").lower()}
+    assert wanted == {(t, i) for t, i, _, edits in found if edits == 0} and len(wanted) > 3 * len(items)
+
+
 def test_region_distance_equals_plain_dynamic_programme():
     def plain(item, region):
         row = [0] * (len(region) + 1)
