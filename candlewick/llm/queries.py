@@ -18,8 +18,8 @@ from candlewick.llm import (
 TOKEN_LIMIT = 4096
 #: Rules of the URL filter; the longest one that fits wins.
 ALLOWED_URLS, BLOCKED_URLS = ("example.net/en/", "org/fr/"), ("net/", "example.com/de/")
-#: Hosts with one of these in their name are confirmed examples of unwanted pages.
-UNWANTED_HOSTS = "casino|pills|bets|adult|spam|ads-|porn|viagra"
+#: Hosts with one of these words between dots and hyphens are confirmed examples of unwanted pages.
+UNWANTED_HOSTS = r"(^|[.-])(casino|pills|bets|adult|spam|ads|porn|viagra)([.:-]|$)"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,10 +32,17 @@ def held_out(doc_id: Column) -> Column:
 
 
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Host, path, matching rule and verdict of every page's URL."""
+    """Host, path, matching rule and verdict of every page's URL.
+
+    The model learns from the URLs that a rule decides and, of the others, from words in the host. Allowed URLs of
+    hosts with an unwanted word are examples of neither kind.
+    """
     pages = _table(spark, tables_dir, "pages")
-    host = url_filter.host(F.col("url"))
-    text, unwanted = F.concat(host, url_filter.path(F.col("url"))), host.rlike(UNWANTED_HOSTS)
+    host, path = url_filter.host(F.col("url")), url_filter.path(F.col("url"))
+    rule = url_filter.matching_rule(host, path, [*ALLOWED_URLS, *BLOCKED_URLS])
+    text = F.concat(host, path)
+    named = host.rlike(UNWANTED_HOSTS)
+    unwanted = F.when(rule.isin(list(BLOCKED_URLS)), True).when(rule.isNull() | ~named, named)
     model = url_filter.train(pages.where(~unwanted).select(text), pages.where(unwanted).select(text))
     return url_filter.judge(pages, ALLOWED_URLS, BLOCKED_URLS, model)
 

@@ -2,7 +2,7 @@
 
 Two smoothed variable-order Markov models are trained, one on accepted and one on rejected URLs. A URL is blocked if
 the difference of its log-likelihoods, divided by its length, is above a threshold. The threshold is calibrated on
-accepted URLs kept out of the training, so that only a stated share of them is lost.
+URLs of accepted hosts kept out of the training, so that only a stated share of them is lost.
 """
 
 from __future__ import annotations
@@ -62,8 +62,9 @@ class UrlModel(NamedTuple):
 
 
 def train(accepted: DataFrame, rejected: DataFrame, urls: int = TRAINING_URLS, lost: float = LOST_SHARE) -> UrlModel | None:
-    """Models from two tables with one column of text; a quarter of the accepted ones only sets the threshold.
+    """Models from two tables with one column of text, host and path; a quarter of the accepted hosts only sets the threshold.
 
+    So the threshold holds for hosts that the models have never seen. With fewer than four hosts, a quarter of the URLs does.
     Without examples of both kinds there is no model (None).
     """
     texts = []
@@ -74,8 +75,11 @@ def train(accepted: DataFrame, rejected: DataFrame, urls: int = TRAINING_URLS, l
     good, bad = texts
     if len(good) < 4 or not bad:
         return None
-    model = UrlModel(ContextTrees({"accepted": [u for i, u in enumerate(good) if i % 4], "rejected": bad}), 0.0)
-    held = model.ratios(pa.array(good[::4]))
+    hosts = sorted({u.partition("/")[0] for u in good})
+    apart = set(hosts[::4])
+    held = [u for u in good if u.partition("/")[0] in apart] if len(hosts) >= 4 else good[::4]
+    model = UrlModel(ContextTrees({"accepted": sorted(set(good) - set(held)), "rejected": bad}), 0.0)
+    held = model.ratios(pa.array(held))
     return model._replace(threshold=max(0.0, float(np.quantile(held, 1 - lost))))
 
 

@@ -15,8 +15,8 @@ import tiktoken
 
 import corpus_pipeline
 from candlewick.llm import (
-    byte_bpe, decontamination, fingerprints, language, licenses, near_duplicates, sequence_model, token_counts, toxicity,
-    url_filter,
+    byte_bpe, decontamination, fingerprints, language, licenses, near_duplicates, queries, sequence_model, token_counts,
+    toxicity, url_filter,
 )
 from candlewick.llm.components import components
 
@@ -248,6 +248,16 @@ def test_url_rules_and_odd_urls(spark):
     assert rows[3]["path"] == "/en/1" and rows[6]["verdict"] == "block" and rows[0]["verdict"] == "allow"
 
 
+def test_clean_hosts_that_contain_an_unwanted_word_are_allowed(spark, tmp_path):
+    pages = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/pages.parquet").select("page_id", "url")
+    clean = ["downloads-eu.example.com", "uploads-1.example.com", "alphabets.example.org"]
+    more = spark.createDataFrame([(-i, f"https://{h}/en/{i}") for i in range(1, 9) for h in clean], pages.schema)
+    pages.union(more).write.parquet(str(tmp_path / "pages.parquet"))
+    rows = queries.judge_urls(spark, str(tmp_path)).collect()
+    assert {r["verdict"] for r in rows if r["host"] in clean} == {"allow"}
+    assert {r["verdict"] for r in rows if "casino-win" in r["host"]} == {"block"}
+
+
 def test_baum_welch_raises_the_likelihood_and_forward_is_exact():
     texts = pa.array([text(name, i) for name in VOCABULARY for i in range(8)])
     hashes, endings, heads = sequence_model.text_words(texts)
