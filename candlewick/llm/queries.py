@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import (
-    byte_bpe, decontamination, fingerprints, language, licenses, near_duplicates, sequence_model, token_counts, toxicity, url_filter,
+    byte_bpe, decontamination, document_quality, fingerprints, language, licenses, near_duplicates, sequence_model, token_counts,
+    toxicity, url_filter,
 )
 
 #: Context length that a document must fit.
@@ -108,3 +109,12 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every license notice in a document."""
     return licenses.find_notices(_table(spark, tables_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the labels of two thirds of the documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    scores = document_quality.score(docs, document_quality.train(docs.where(~apart).join(labels, "doc_id")))
+    return scores.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
