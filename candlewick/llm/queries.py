@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import (
-    byte_bpe, decontamination, document_quality, fingerprints, language, licenses, near_duplicates, sequence_model, token_counts,
-    toxicity, url_filter,
+    byte_bpe, decontamination, document_quality, fingerprints, language, licenses, near_duplicates, sequence_model, token_alignment,
+    token_counts, toxicity, url_filter,
 )
 
 #: Context length that a document must fit.
@@ -111,6 +111,12 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.find_notices(_table(spark, tables_dir, "documents"))
 
 
+def compare_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer fit together in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.compare(_table(spark, tables_dir, "documents"), token_alignment.load(*files))
+
+
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learned from the labels of two thirds of the documents."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
