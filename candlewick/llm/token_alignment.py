@@ -32,8 +32,8 @@ from candlewick.llm.parcels import gathered
 from candlewick.llm.storage import saved
 from candlewick.llm.text import slices
 
-#: Bytes of text whose links are counted together, and distinct parts that a task remembers.
-PARCEL_BYTES, REMEMBERED = 4 << 20, 300_000
+#: Distinct parts that a task remembers, and how many new ones are aligned at once.
+REMEMBERED, AT_ONCE = 200_000, 1 << 14
 
 _PARTS = re.compile(r"(?<=\S) (?=\S)")
 #: What follows a token's id in the text form of a group: another token, the other tokenizer's tokens, the next group.
@@ -129,12 +129,12 @@ class TokenPairs:
             if text:
                 found.extend(map(self.numbers.__getitem__, _PARTS.split(text)))
             ends.append(len(found))
-        self._align(list(islice(self.numbers, known, None)))
+        new = list(islice(self.numbers, known, None))
+        for at in range(0, len(new), AT_ONCE):
+            self._align(new[at : at + AT_ONCE])
         return np.array(found, np.int64), np.array(ends)
 
     def _align(self, parts: list[str]) -> None:
-        if not parts:
-            return
         encoded = [e.ids for e in self.first.encode_batch([f" {part}" for part in parts], add_special_tokens=False)]
         pieces = self.second.encode(parts, num_threads=1)
         heads = _bounds(np.array([len(part.encode()) + 1 for part in parts]))
@@ -254,7 +254,7 @@ def compare(docs: DataFrame, pairs: TokenPairs, id_column: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = shared.value
-        for batch in slices(batches, "text", PARCEL_BYTES):
+        for batch in slices(batches, "text"):
             parts, bounds = _readable(pairs, batch.column("text"))
             groups, digests = [pairs.groups[p] for p in parts.tolist()], []
             for x, y in zip(bounds[:-1], bounds[1:], strict=True):
