@@ -107,18 +107,39 @@ def fit(counts: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> Discrimina
     return Discriminant(means, np.array(factors), np.array(heights))
 
 
+def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row (id, measures) for each row of `docs`: the STATISTICS of the whole text.
+
+    NULL counts as an empty text. Repeated rows give repeated results, and other columns of `docs` are not used. Peak
+    memory is about 60 times the longest text.
+    """
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = pa.FixedSizeListArray.from_arrays(pa.array(statistics(batch.column("text")).ravel()), len(STATISTICS))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), found.cast(pa.list_(pa.float64()))], ["id", "measures"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {kind}, measures array<double>").withColumnRenamed("id", id_column)
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, len(STATISTICS))
+
+
 def train(labelled: DataFrame) -> Discriminant:
-    """Fit on all rows (text, label) with a label of 0 or 1; other labels and NULL texts are left out.
+    """Fit on all rows (measures, label) with a label of 0 or 1; other labels are left out.
 
     Only sums leave the tasks, a few hundred numbers for each.
     """
-    labelled = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
+    labelled = labelled.where("label in (0, 1)").select("measures", F.col("label").cast("int").alias("label"))
     size = len(STATISTICS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, 1 + size + size * size))
-        for batch in slices(batches, "text"):
-            x, label = statistics(batch.column("text")), batch.column("label").to_numpy()
+        for batch in batches:
+            x, label = _matrix(batch.column("measures")), batch.column("label").to_numpy()
             for kind in (0, 1):
                 own = x[label == kind]
                 sums[kind] += np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
@@ -131,19 +152,15 @@ def train(labelled: DataFrame) -> Discriminant:
     return fit(sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(2, size, size))
 
 
-def score(docs: DataFrame, model: Discriminant, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row (id, score) for each row of `docs`: the probability from 0 to 1 that the whole text is of class 1.
-
-    NULL counts as an empty text, which is scored like any other. Repeated rows give repeated results, and other columns
-    of `docs` are not used. Peak memory is about 60 times the longest text.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+def score(measured: DataFrame, model: Discriminant, id_column: str = "doc_id") -> DataFrame:
+    """One row (id, score) for each row (id, measures): the probability from 0 to 1 that the text is of class 1."""
+    shared = measured.sparkSession.sparkContext.broadcast(model)
+    measured = measured.select(F.col(id_column).alias("id"), "measures")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = shared.value.probability(statistics(batch.column("text")))
+        for batch in batches:
+            found = shared.value.probability(_matrix(batch.column("measures")))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found)], ["id", "score"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
+    kind = measured.schema["id"].dataType.simpleString()
+    return measured.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)

@@ -14,6 +14,7 @@ from candlewick.llm import (
     byte_bpe, decontamination, document_quality, fingerprints, language, licenses, near_duplicates, sequence_model, token_alignment,
     token_counts, toxicity, url_filter,
 )
+from candlewick.llm.storage import saved
 
 #: Context length that a document must fit.
 TOKEN_LIMIT = 4096
@@ -119,8 +120,8 @@ def compare_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learned from the labels of two thirds of the documents."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    measured = saved(document_quality.measure(_table(spark, tables_dir, "documents")), "measures")
     apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scores = document_quality.score(docs, document_quality.train(docs.where(~apart).join(labels, "doc_id")))
+    scores = document_quality.score(measured, document_quality.train(measured.where(~apart).join(labels, "doc_id")))
     return scores.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
