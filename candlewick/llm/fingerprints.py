@@ -147,7 +147,7 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
         "near_next double"
     )
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    ordered = docs.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    ordered = docs.repartitionByRange("id").sortWithinPartitions("id", "text")
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
