@@ -120,7 +120,7 @@ def load(path: str) -> dict[bytes, int]:
 def _frequent_words(docs: DataFrame) -> list[str]:
     part = int((1 << 20) * min(1.0, SAMPLE_TEXTS / max(docs.count(), 1)))
     counts: Counter[str] = Counter()
-    sample = docs.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part).select("text").toArrow()
+    sample = docs.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part).select("text").distinct().toArrow()
     for batch in slices(sample.to_batches(), "text"):
         joined, begins, _, _ = split(batch.column("text"))
         counts.update(joined[a:b] for a, b in zip(begins[:-1], begins[1:], strict=True))

@@ -46,7 +46,7 @@ class ContextTrees:
         self.orders: list[tuple[HashIndex, np.ndarray, HashIndex, np.ndarray]] = []
         shorter = None
         for k in range(DEPTH + 1):
-            grams = np.unique(np.concatenate([c[k][0] for c in counts]))
+            grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(c[k][0] for c in counts)]))
             contexts, context = np.unique(self._context(grams, k), return_inverse=True)
             cost = np.zeros((len(grams), len(self.classes)), np.float32)
             escape = np.zeros((len(contexts), len(self.classes)), np.float32)

@@ -23,7 +23,8 @@ UNKNOWN = "und"
 
 
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ContextTrees:
-    """Trees from rows (text, lang) with a known language: about `documents` texts of each, chosen by a hash."""
+    """Trees from rows (text, lang) with a known language: at most about `documents` distinct texts of each, chosen by a
+    hash. Without such rows no language is learned."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     shares = F.lit(0.0)
@@ -31,11 +32,25 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ContextTr
         shares = F.when(F.col("lang") == lang, min(1.0, documents / size)).otherwise(shares)
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares * (1 << 20))
     texts: dict[str, list[str]] = {}
-    for row in chosen.collect():
+    for row in chosen.distinct().collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return ContextTrees({lang: sorted(found) for lang, found in texts.items()})
 
 
+def judge(trees: ContextTrees, texts: pa.Array, readable: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, posterior probability and bits per byte of each text; UNKNOWN, 0 and 0 where it is not readable."""
+    readable = readable & bool(trees.classes)
+    names, score, rate = [UNKNOWN] * len(readable), np.zeros(len(readable)), np.zeros(len(readable))
+    if readable.any():
+        bits = trees.code_lengths(texts)
+        best = bits.argmin(axis=1)
+        least = bits[np.arange(len(bits)), best]
+        score = np.where(readable, 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1), 0.0)
+        rate = np.where(readable, least / np.maximum(np.diff(utf8(texts)[1]), 1), 0.0)
+        names = [trees.classes[b] if ok else UNKNOWN for b, ok in zip(best, readable, strict=True)]
+    return names, score, rate
+
+
 def identify(docs: DataFrame, trees: ContextTrees, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (id, lang_pred, score, bits_per_byte) for each row of `docs`.
 
@@ -50,18 +65,9 @@ def identify(docs: DataFrame, trees: ContextTrees, id_column: str = "doc_id", te
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = model.value
         for batch in slices(batches, "text"):
-            readable = batch.column("has_letter").to_numpy(zero_copy_only=False) & bool(trees.classes)
-            names, score, rate = [UNKNOWN] * len(readable), np.zeros(len(readable)), np.zeros(len(readable))
-            if readable.any():
-                bits = trees.code_lengths(batch.column("text"))
-                best = bits.argmin(axis=1)
-                least = bits[np.arange(len(bits)), best]
-                score = np.where(readable, 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1), 0.0)
-                sizes = np.diff(utf8(batch.column("text"))[1])
-                rate = np.where(readable, least / np.maximum(sizes, 1), 0.0)
-                names = [trees.classes[b] if ok else UNKNOWN for b, ok in zip(best, readable, strict=True)]
+            readable = batch.column("has_letter").to_numpy(zero_copy_only=False)
+            names, score, rate = judge(model.value, batch.column("text"), readable)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(names, pa.string()), pa.array(score), pa.array(rate)],
                 ["id", "lang_pred", "score", "bits_per_byte"],

@@ -27,6 +27,9 @@ TRAINING_TOXIC, TRAINING_UNLABELLED = 2_000, 8_000
 #: Share of toxic texts that a feature must occur in, and how much more often than in unlabelled text.
 SUPPORT, ENRICHED = 0.01, 4
 
+#: Bytes of training text worked on at once, where the driver has less memory than a task.
+_FITTED_BYTES = 1 << 19
+
 #: Bytes that end a word for the features: everything in ASCII but letters and digits.
 _BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -44,13 +47,14 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _presence(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    found, done = [np.zeros(0, np.int64)], 0
-    for batch in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])], "text"):
+    owners, found, done = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
+    for batch in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])], "text", _FITTED_BYTES):
         owner, feature = features(batch.column("text"))
-        found.append(np.unique((owner + done) * FEATURES + feature))
+        pairs = np.unique(owner * FEATURES + feature)
+        owners.append((pairs // FEATURES + done).astype(np.int32))
+        found.append((pairs % FEATURES).astype(np.int32))
         done += batch.num_rows
-    pairs = np.concatenate(found)
-    return pairs // FEATURES, pairs % FEATURES
+    return np.concatenate(owners), np.concatenate(found)
 
 
 def fit(
@@ -96,8 +100,8 @@ def fit(
 def train(labelled: DataFrame, unlabelled: DataFrame, toxic_limit: int = TRAINING_TOXIC, limit: int = TRAINING_UNLABELLED):
     """Fit on rows (text, toxic) of which only toxic = 1 is used as a label, and on texts of unknown kind.
 
-    The class prior is the share of toxic = 1 among the labelled rows. At most about the given numbers of texts are
-    used, chosen by a hash of the text.
+    The class prior is the share of toxic = 1 among the labelled rows. At most about the given numbers of distinct
+    texts are used, chosen by a hash.
     """
     share = labelled.where("toxic is not null").agg(
         F.count("*").alias("n"), F.coalesce(F.sum((F.col("toxic") == 1).cast("int")), F.lit(0)).alias("toxic")
@@ -108,13 +112,23 @@ def train(labelled: DataFrame, unlabelled: DataFrame, toxic_limit: int = TRAININ
         part = rows.where("text is not null").where(
             F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, most / max(size, 1)))
         )
-        return sorted({row["text"] for row in part.select("text").collect()})
+        return sorted(row["text"] for row in part.select("text").distinct().collect())
 
     prior = min(max(share["toxic"] / max(share["n"], 1), 0.001), 0.9)
     toxic = some(labelled.where("toxic = 1"), share["toxic"], toxic_limit)
     return fit(toxic, some(unlabelled, size, limit), prior)
 
 
+def probability(model: tuple[np.ndarray, float], texts: pa.Array) -> np.ndarray:
+    """Probability that each text is toxic."""
+    weights, offset = model
+    owner, feature = features(texts)
+    known = weights[feature] != 0
+    pairs = np.unique(owner[known] * FEATURES + feature[known])
+    margin = offset + np.bincount(pairs // FEATURES, weights[pairs % FEATURES], len(texts))
+    return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+
+
 def score(
     docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -126,15 +140,9 @@ def score(
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, offset = shared.value
         for batch in slices(batches, "text"):
-            owner, feature = features(batch.column("text"))
-            known = weights[feature] != 0
-            pairs = np.unique(owner[known] * FEATURES + feature[known])
-            margin = offset + np.bincount(pairs // FEATURES, weights[pairs % FEATURES], batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(margin, -500, 500))))], ["id", "score"]
-            )
+            found = probability(shared.value, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found)], ["id", "score"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
