@@ -260,3 +260,20 @@ def symbol_history(snapshots: DataFrame) -> DataFrame:
         return F.coalesce(F.trim(F.col(old)) != F.trim(F.col(new)), F.lit(False))
 
     return with_prev.where(differs("old_symbol", "new_symbol") | differs("old_name", "new_name"))
+
+
+def coverage_rollup(fact: DataFrame) -> DataFrame:
+    """Coins, candles, complete days and ticks at four levels: per coin and month, per coin, per month and overall.
+
+    The candles are summed up once per coin and month; the other levels come from those few rows.
+    """
+    monthly = fact.groupBy("coin_id", F.trunc("price_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days"), F.count_if("is_complete_day").alias("n_complete"), F.sum("n_hourly_points").alias("n_ticks")
+    ).withColumn("coin", F.col("coin_id"))
+    by = [F.col("coin_id"), F.col("month")]
+    levels = monthly.groupingSets([by, by[:1], by[1:], []], *by).agg(
+        F.grouping_id().alias("level"), F.count_distinct("coin").alias("n_coins"),
+        *(F.sum(name).alias(name) for name in ("n_days", "n_complete", "n_ticks")),
+    )
+    names = F.array(*map(F.lit, ("coin_month", "coin", "month", "all")))
+    return levels.select(F.get(names, F.col("level").cast("int")).alias("level"), "coin_id", "month", "n_coins", "n_days", "n_complete", "n_ticks")

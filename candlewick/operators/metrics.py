@@ -76,3 +76,39 @@ def build_coin_metrics(fact: DataFrame) -> DataFrame:
         .transform(drawdown)
         .select(COIN_METRICS_COLUMNS)
     )
+
+
+def rows_to_redo(fact: DataFrame, changed: DataFrame, rows: int = 30) -> DataFrame:
+    """The complete candles that metrics depend on from each coin's ``changed_from`` date on.
+
+    These are the later rows, the ``rows`` rows before them, which their frames and returns reach back to, and the
+    highest close of all earlier rows, from which the running peak goes on. ``changed`` has one row (coin_id,
+    changed_from) per coin; other coins are left out.
+    """
+    daily = complete_days(fact).join(changed, "coin_id").withColumn("earlier", F.col("price_date") < F.col("changed_from"))
+    side = Window.partitionBy("coin_id", "earlier")
+    ranked = daily.withColumn("back", F.row_number().over(side.orderBy(F.desc("price_date")))).withColumn("peak", F.max("close_usd").over(side))
+    return ranked.where(~F.col("earlier") | (F.col("back") <= rows) | (F.col("close_usd") == F.col("peak"))).select(fact.columns)
+
+
+def metrics_since(fact: DataFrame, changed: DataFrame) -> DataFrame:
+    """The metrics rows of the coins in ``changed`` from their ``changed_from`` date on, as a full rebuild gives them."""
+    redone = build_coin_metrics(rows_to_redo(fact, changed)).join(changed, "coin_id")
+    return redone.where(F.col("price_date") >= F.col("changed_from")).select(COIN_METRICS_COLUMNS)
+
+
+def calendar_volatility(metrics: DataFrame, days: tuple[int, ...] = (7, 30), periods: int = PERIODS_PER_YEAR) -> DataFrame:
+    """Annualised volatility over calendar days instead of rows, and how many returns each estimate rests on.
+
+    A return counts only if the coin also has a row on the day before. Missing days shorten the frame.
+    """
+    consecutive = F.lag("price_date").over(_by_coin()) == F.date_sub("price_date", 1)
+    counting = metrics.select(
+        "coin_id", "price_date", F.unix_date("price_date").alias("day"), F.when(consecutive, F.col("daily_log_return")).alias("return")
+    )
+    frames = {n: Window.partitionBy("coin_id").orderBy("day").rangeBetween(1 - n, 0) for n in days}
+    return counting.select(
+        "coin_id", "price_date",
+        *((F.stddev_samp("return").over(frame) * F.lit(math.sqrt(periods))).alias(f"volatility_{n}d_ann") for n, frame in frames.items()),
+        *(F.count("return").over(frame).alias(f"n_returns_{n}d") for n, frame in frames.items()),
+    )

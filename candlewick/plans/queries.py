@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from candlewick import session as session_conf
 from candlewick.functions import parse_timestamp
-from candlewick.operators import audits, candles, correlation, dimension, market, metrics, quality, serving, staging, watermarks
+from candlewick.operators import (
+    audits, bands, candles, clock, correlation, dimension, groups, market, metrics, quality, serving, staging, watermarks,
+)
 from candlewick.plans import daily, ingest, pipeline, refresh
 from candlewick.sources import payloads
 from candlewick.sources.marts import export_marts as publish_marts
@@ -569,3 +571,48 @@ def correlation_stability(spark: SparkSession, root: str) -> DataFrame:
 def build_coin_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of a coin's metadata with the span in which it held, written as a table."""
     return _published(spark, dimension.coin_history(staging.type_coins(raw_coins(spark, root))), "coin_history", None)
+
+
+def calendar_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised volatility over the last 7 and 30 calendar days, so that outages don't stretch the spans."""
+    return metrics.calendar_volatility(coin_metrics(spark, root))
+
+
+def metrics_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every metrics row with the coin metadata that held on that day."""
+    history = dimension.coin_history(staging.type_coins(raw_coins(spark, root)))
+    return dimension.metrics_with_history(coin_metrics(spark, root), history)
+
+
+def correlation_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Coins that are linked, directly or through others, by strong latest correlations."""
+    pairs = materialize(latest_correlation_pairs(spark, root), "latest_pairs", location=new_location(spark, "latest_pairs"))
+    return groups.correlation_groups(pairs)
+
+
+# -- ticks on the clock, and how complete they are ----------------------------
+
+def hourly_price_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every coin's last known price at each full hour, and how old it was."""
+    return clock.hourly_prices(staging.stage_prices(raw_prices(spark, root)))
+
+
+def coverage_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Candles, complete days and ticks per coin and month, per coin, per month and overall."""
+    return audits.coverage_rollup(daily_ohlcv(spark, root))
+
+
+def price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles of each coin's prices over the last 30 days, from stored daily summaries."""
+    summaries = bands.daily_price_summaries(staging.stage_prices(raw_prices(spark, root)))
+    return bands.price_bands(materialize(summaries, "price_summaries", location=new_location(spark, "price_summaries")))
+
+
+def stream_coin_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The metrics table kept right by a resumable stream over the raw price log, however late ticks land."""
+    return streams.stream_metrics(spark, table_path(root, "raw_prices"), _stream_root(spark, "stream_coin_metrics"))
+
+
+def stream_tick_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each coin's unbroken runs of ticks, kept by a resumable stream over the raw price log."""
+    return streams.stream_tick_runs(spark, table_path(root, "raw_prices"), _stream_root(spark, "stream_tick_runs"))

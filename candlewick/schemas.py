@@ -95,4 +95,9 @@ COIN_METRICS_COLUMNS = [
     "drawdown_from_peak",
 ]
 
+COIN_METRICS = T.StructType([
+    T.StructField("coin_id", T.StringType()), T.StructField("price_date", T.DateType()),
+    *(T.StructField(name, T.DoubleType()) for name in COIN_METRICS_COLUMNS[2:]),
+])
+
 CORRELATION_COLUMNS = ["base_coin_id", "quote_coin_id", "price_date", "corr_30d", "n_obs"]
