@@ -17,7 +17,7 @@ def _last_non_null(value: str, at: str = "price_at"):
     return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(at)))
 
 
-def daily_candles(ticks: DataFrame) -> DataFrame:
+def daily_candles(ticks: DataFrame, keys: list[str] = CANDLE_KEYS) -> DataFrame:
     """Roll staged ticks into one candle per coin and UTC date.
 
     Open and close are the prices at the first and last instant; high and
@@ -28,7 +28,7 @@ def daily_candles(ticks: DataFrame) -> DataFrame:
     """
     return (
         ticks.withColumn("price_date", utc_date("price_at"))
-        .groupBy(*CANDLE_KEYS)
+        .groupBy(*keys)
         .agg(
             F.min_by("price_usd", "price_at").alias("open_usd"),
             F.max("price_usd").alias("high_usd"),
@@ -56,14 +56,14 @@ def intraday_range(candles: DataFrame) -> DataFrame:
     return candles.withColumn("intraday_range_pct", ratio(F.col("high_usd") - F.col("low_usd"), "open_usd"))
 
 
+def add_ratios(candles: DataFrame, min_points: int = COMPLETE_DAY_POINTS) -> DataFrame:
+    """Add the completeness flag and the two intraday ratios."""
+    return flag_complete_days(candles, min_points).transform(intraday_return).transform(intraday_range)
+
+
 def finish_candles(candles: DataFrame, min_points: int = COMPLETE_DAY_POINTS) -> DataFrame:
-    """Add the completeness flag and the two intraday ratios, in published column order."""
-    return (
-        candles.transform(lambda c: flag_complete_days(c, min_points))
-        .transform(intraday_return)
-        .transform(intraday_range)
-        .select(DAILY_OHLCV_COLUMNS)
-    )
+    """The candles with flag and ratios, in published column order."""
+    return add_ratios(candles, min_points).select(DAILY_OHLCV_COLUMNS)
 
 
 def build_daily_ohlcv(ticks: DataFrame, min_points: int = COMPLETE_DAY_POINTS) -> DataFrame:

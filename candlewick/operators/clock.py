@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions import utc_date
+from candlewick.functions import epoch_seconds_floor, utc_date
 
 HOUR_MS = 3_600_000
 #: Longest pause between two ticks of one run.
@@ -57,3 +57,39 @@ def joined_runs(daily: DataFrame, longest_pause_ms: int = LONGEST_PAUSE_MS) -> D
         "coin_id", F.timestamp_millis("started_ms").alias("started_at"), F.timestamp_millis("ended_ms").alias("ended_at"), "n_ticks",
         F.floor((F.col("started_ms") - before) / 1000).cast("bigint").alias("outage_s"),
     )
+
+
+def holes(daily: DataFrame, longest_pause_ms: int = LONGEST_PAUSE_MS) -> DataFrame:
+    """The whole seconds between a coin's unbroken runs of ticks: (coin_id, from_s, to_s), both ends included."""
+    runs = _runs(daily.drop("price_date"), ["coin_id"], longest_pause_ms)
+    before = F.lag("ended_ms").over(Window.partitionBy("coin_id").orderBy("started_ms"))
+    return runs.select(
+        "coin_id", (epoch_seconds_floor(before) + 1).alias("from_s"), (epoch_seconds_floor("started_ms") - 1).alias("to_s")
+    ).where(F.col("from_s").isNotNull())
+
+
+def stale_spells(newest: DataFrame, fresh_ms: int = HOUR_MS) -> DataFrame:
+    """The longest series of load runs at which a coin's newest tick was over ``fresh_ms`` old.
+
+    ``newest`` has, per coin and run in which it had rows, its newest valid tick of that run: (coin_id, loaded_at,
+    newest_ms). Every run counts for every coin from its first valid tick on, so the coins are laid out over the run
+    list, whose length is the number of runs. Gives (coin_id, alerted_at, last_tick_at, resumed_at).
+    """
+    runs = newest.agg(F.array_sort(F.collect_set("loaded_at"))).scalar()
+    first = newest.where(F.col("newest_ms").isNotNull()).groupBy("coin_id").agg(F.min("loaded_at").alias("first_at"))
+    every = first.withColumn("runs", runs).select(
+        "coin_id", F.explode(F.filter("runs", lambda run: run >= F.col("first_at"))).alias("loaded_at")
+    )
+    so_far = Window.partitionBy("coin_id").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0)
+    judged = every.join(newest, ["coin_id", "loaded_at"], "left").withColumn("newest_ms", F.max("newest_ms").over(so_far))
+    judged = judged.withColumn("stale", F.unix_micros("loaded_at") > (F.col("newest_ms") + fresh_ms) * 1000)
+    # each fresh run opens a spell, which the stale runs up to the next fresh one belong to
+    spells = judged.withColumn("spell", F.count_if(~F.col("stale")).over(so_far)).groupBy("coin_id", "spell").agg(
+        F.min(F.when(F.col("stale"), F.col("loaded_at"))).alias("alerted_at"),
+        F.min(F.when(F.col("stale"), F.col("newest_ms"))).alias("last_ms"),
+        F.min(F.when(~F.col("stale"), F.col("loaded_at"))).alias("fresh_at"),
+    )
+    resumed = F.lead("fresh_at").over(Window.partitionBy("coin_id").orderBy("spell"))
+    return spells.withColumn("resumed_at", resumed).where(F.col("alerted_at").isNotNull()).select(
+        "coin_id", "alerted_at", F.timestamp_millis("last_ms").alias("last_tick_at"), "resumed_at"
+    )

@@ -25,6 +25,7 @@ from candlewick.sources.marts import materialize, read_mart
 from candlewick.sources.raw import land_raw, read_raw
 from candlewick.sources.tables import read_table, table_path
 from candlewick.streaming import jobs as streams
+from candlewick.streaming.tables import rebalanced
 from candlewick.workspace import new_location
 
 
@@ -369,6 +370,21 @@ def ingest_price_increment(spark: SparkSession, root: str, now_s: int = NOW_S,
     )
 
 
+def recover_lost_points(spark: SparkSession, root: str, loaded_at: str = LANDED_AT) -> DataFrame:
+    """Land the fetched points that never reached the raw log as one batch; returns that batch."""
+    spark = _prep(spark)
+    lost = ingest.lost_points(read_table(spark, root, "chart_payloads"), raw_prices(spark, root))
+    landed = land_raw(lost, new_location(spark, "raw_prices_log"), "prices", loaded_at)
+    return read_raw(spark, landed or [], "prices")
+
+
+def plan_gap_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Past windows to fetch again, so that every hole of over two hours in a tracked coin's ticks is covered."""
+    tracked = read_table(_prep(spark), root, "tracked_coins")
+    ticks = staging.type_prices(staging.valid_prices(raw_prices(spark, root))).join(tracked, "coin_id", "left_semi")
+    return watermarks.plan_gap_windows(clock.holes(clock.daily_runs(ticks)))
+
+
 def ingest_coin_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Markets pages landed as one stamped snapshot batch per run; returns the landed rows."""
     spark = _prep(spark)
@@ -406,6 +422,21 @@ def replay_watermarks(spark: SparkSession, root: str) -> DataFrame:
     return refresh.replay_watermarks(raw_prices(spark, root))
 
 
+def repair_missed_days(spark: SparkSession, root: str) -> DataFrame:
+    """The candle table that daily refreshes left, with the coin-days mended whose ticks came too late for them."""
+    raw = raw_prices(spark, root)
+    location = new_location(spark, "fct_daily_ohlcv")
+    refresh.write_candle_table(refresh.replay_daily_refreshes(raw), location)
+    return refresh.repair_candle_table(spark, raw, location, new_location(spark, "candle_repair"))
+
+
+def candle_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The candles that each daily refresh inserted or updated, for consumers that keep a copy of the table."""
+    changes = refresh.candle_changes(raw_prices(spark, root)).withColumn("run_date", F.to_date("loaded_at"))
+    location = new_location(spark, "candle_changes")
+    return materialize(rebalanced(changes, "run_date"), "candle_changes", location=location, partition_by=["run_date"]).drop("run_date")
+
+
 def refresh_drift_audit(spark: SparkSession, root: str) -> DataFrame:
     """Coin-days where the incrementally kept candles and a full rebuild disagree."""
     raw = raw_prices(spark, root)
@@ -616,3 +647,8 @@ def stream_coin_metrics(spark: SparkSession, root: str) -> DataFrame:
 def stream_tick_runs(spark: SparkSession, root: str) -> DataFrame:
     """Each coin's unbroken runs of ticks, kept by a resumable stream over the raw price log."""
     return streams.stream_tick_runs(spark, table_path(root, "raw_prices"), _stream_root(spark, "stream_tick_runs"))
+
+
+def stream_stale_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which load runs brought no fresh price of a coin, kept by a resumable stream over the raw price log."""
+    return streams.stream_stale_alerts(spark, table_path(root, "raw_prices"), _stream_root(spark, "stream_stale_alerts"))
