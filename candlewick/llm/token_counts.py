@@ -6,7 +6,7 @@ to right finds the last piece, and with it the exact count, of every prefix: how
 first n characters have and how much of it fits a budget are then look-ups, without encoding anything again.
 
 A text falls apart where two neighbouring characters never stand inside one piece, and equal parts are worked out once
-per slice, all parts side by side.
+per slice, all parts side by side. The few longest parts, such as rules of a million dashes, are finished one by one.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from candlewick.llm.text import HashIndex, mixed, prefix_hash, slices, span_hash
 SPACE_MARK = "▁"
 _SLICE = 4 << 20
 _NEVER = np.iinfo(np.int32).max
+#: With fewer parts left than this, going through them one by one is faster than a step over all of them.
+_FEW = 200
+#: Pairs of pieces remembered as staying apart or not.
+_PAIRS = 1 << 19
 
 
 def _symbols(points: np.ndarray) -> np.ndarray:
@@ -70,6 +74,8 @@ class PrefixCounter:
             for cut in range(1, len(piece)):
                 if piece[:cut] in pieces and piece[cut:] in pieces:
                     joins[pieces[piece[:cut]][0] << 32 | pieces[piece[cut:]][0]] = ranks[piece]
+        self.numbers, self.ranks_of_joins = {piece: number for piece, (number, _) in pieces.items()}, joins
+        self.pairs: dict[int, bool] = {}
         self.joins, self.join_rank = HashIndex(np.array(list(joins), np.uint64)), np.array(list(joins.values()))
         points = [np.array([ord(c) for c in piece], np.uint32) for piece in pieces]
         ends = np.cumsum([len(p) for p in points])
@@ -119,7 +125,36 @@ class PrefixCounter:
                 apart[live[known[(when < a_gone[x, i]) & (when <= b_gone[y, j])]]] = False
         return apart
 
-    def _part_counts(self, prefix: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _pair_stays_apart(self, left: int, right: int) -> bool:
+        """The same for one pair, remembered."""
+        known = self.pairs.get(left << 32 | right)
+        if known is None:
+            chains = [[*zip(*(table[piece].tolist() for table in side))] for side, piece in zip(self.spines, (left, right), strict=True)]
+            known = True
+            for a, a_up, a_gone in chains[0]:
+                for b, b_up, b_gone in chains[1]:
+                    rank = self.ranks_of_joins.get(a << 32 | b) if a >= 0 and b >= 0 else None
+                    if rank is not None and (when := max(rank, a_up, b_up)) < a_gone and when <= b_gone:
+                        known = False
+            if len(self.pairs) >= _PAIRS:
+                self.pairs.clear()
+            self.pairs[left << 32 | right] = known
+        return known
+
+    def _finish_part(self, text: str, last: np.ndarray, count: np.ndarray, begin: int) -> None:
+        """Fill in the last piece and the count of every prefix of one part that has at least `begin` characters."""
+        pieces, counts = last.tolist(), count.tolist()
+        for end in range(begin, len(text) + 1):
+            for start in range(max(0, end - self.longest), end):
+                piece = self.numbers.get(text[start:end])
+                if piece is not None and (not start or pieces[start] >= 0 and self._pair_stays_apart(pieces[start], piece)):
+                    pieces[end], counts[end] = piece, counts[start] + 1
+                    break
+        last[:], count[:] = pieces, counts
+
+    def _part_counts(
+        self, points: np.ndarray, prefix: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Token counts of all prefixes of the given parts, and where each part's counts begin (that of the empty
         prefix, 0). Parts must be in order of falling size."""
         base = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
@@ -127,6 +162,11 @@ class PrefixCounter:
         count = np.zeros(len(last), np.int32)
         for end in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
             todo = np.arange(np.searchsorted(-sizes, -end, "right"))
+            if len(todo) < _FEW:
+                for start, size, at in zip(starts[todo], sizes[todo], base[todo], strict=True):
+                    text, own = points[start : start + size].tobytes().decode("utf-32-le"), slice(at, at + size + 1)
+                    self._finish_part(text, last[own], count[own], end)
+                break
             for size in range(min(end, self.longest), 0, -1):
                 stop = starts[todo] + end
                 piece = self.pieces.find(span_hash(prefix, stop - size, stop))
@@ -171,7 +211,7 @@ class PrefixCounter:
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         order = np.argsort(-sizes[longer[first]], kind="stable")
         chosen = longer[first[order]]
-        count, base = self._part_counts(prefix, starts[chosen], sizes[chosen])
+        count, base = self._part_counts(points, prefix, starts[chosen], sizes[chosen])
         place = np.empty(len(order), np.int64)
         place[order] = base
         counts[longer] = count[place[which] + sizes[longer]]

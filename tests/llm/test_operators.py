@@ -66,6 +66,15 @@ def test_token_counts_of_all_prefixes_equal_the_library(tokenizer_dir):
         assert counts.tolist() == [len(library.encode(t[: i + 1])) for i in range(len(t))]
 
 
+def test_tokens_of_long_runs_are_counted_exactly(tokenizer_dir):
+    path = f"{tokenizer_dir}/piece_bpe_32k.model"
+    counter, library = token_counts.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    r = random.Random(4)
+    runs = ["=" * 1000, "ab" * 900, " " * 700, "é" * 300, *("".join(r.choices(letters, k=2000)) for letters in ("thein", "ae -="))]
+    assert counter.prefixes(pa.array(runs))[0].tolist() == [len(library.encode(run)) for run in runs]
+    assert counter.prefixes(pa.array(["=" * 200_000]))[0][0] == 12_502
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text(spark, tokenizer_dir):
     ranks = byte_bpe.load(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
