@@ -47,6 +47,29 @@ def _gnu_later(kind: str) -> str:
     )
 
 
+def _gnu_version(kind: str, short: str, version: str) -> tuple[str, ...]:
+    """The same notices with a version."""
+    spdx = version if "." in version else f"{version}.0"
+    return (
+        f"licensed under the GNU {kind} Public License, version {version}", f"Licensed under the {short}, version {version}",
+        f"Licensed under the GNU {short} v{version}", f"SPDX-License-Identifier: {short}-{spdx}",
+    )
+
+
+def _gnu_later_version(kind: str, version: str) -> str:
+    return (
+        f"GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or "
+        "at your option any later version"
+    )
+
+
+def _mozilla(version: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under the Mozilla Public License, Version {version}", f"SPDX-License-Identifier: MPL-{version}",
+        f"subject to the terms of the Mozilla Public License, v. {version}", _text(f"MPL-{version}"),
+    )
+
+
 def _creative_commons(kind: str, short: str) -> tuple[str, ...]:
     """The long and the short notice, and the sentence that opens the legal code."""
     return (
@@ -63,16 +86,26 @@ TEMPLATES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0", _text("Apache-2.0"),
     ),
-    "GPL": (*_gnu("General", "GPL"), _text("GPL-2.0"), _text("GPL-3.0")),
+    "GPL": _gnu("General", "GPL"),
+    "GPL-2.0": (*_gnu_version("General", "GPL", "2"), _text("GPL-2.0")),
+    "GPL-3.0": (*_gnu_version("General", "GPL", "3"), _text("GPL-3.0")),
     "GPL-later": _gnu_later("General"),
-    "LGPL": (*_gnu("Lesser General", "LGPL"), _text("LGPL-2.0"), _text("LGPL-2.1"), _text("LGPL-3.0")),
+    "GPL-2.0-later": _gnu_later_version("General", "2"),
+    "GPL-3.0-later": _gnu_later_version("General", "3"),
+    "LGPL": _gnu("Lesser General", "LGPL"),
+    "LGPL-2.0": (*_gnu_version("Library General", "LGPL", "2"), _text("LGPL-2.0")),
+    "LGPL-2.1": (*_gnu_version("Lesser General", "LGPL", "2.1"), _text("LGPL-2.1")),
+    "LGPL-3.0": (*_gnu_version("Lesser General", "LGPL", "3"), _text("LGPL-3.0")),
     "LGPL-later": _gnu_later("Lesser General"),
-    "AGPL": (*_gnu("Affero General", "AGPL"), _text("AGPL-3.0")),
+    "LGPL-2.1-later": _gnu_later_version("Lesser General", "2.1"),
+    "LGPL-3.0-later": _gnu_later_version("Lesser General", "3"),
+    "AGPL": _gnu("Affero General", "AGPL"),
+    "AGPL-3.0": (*_gnu_version("Affero General", "AGPL", "3"), _text("AGPL-3.0")),
     "AGPL-later": _gnu_later("Affero General"),
-    "MPL": (
-        *_named("Mozilla Public License", "MPL"), "subject to the terms of the Mozilla Public License, v. 2.0",
-        _text("MPL-1.1"), _text("MPL-2.0"),
-    ),
+    "AGPL-3.0-later": _gnu_later_version("Affero General", "3"),
+    "MPL": _named("Mozilla Public License", "MPL"),
+    "MPL-1.1": _mozilla("1.1"),
+    "MPL-2.0": _mozilla("2.0"),
     "EPL": _named("Eclipse Public License", "EPL"),
     "MIT": _named("MIT License", "MIT"),
     "MIT-permission": (
@@ -99,8 +132,8 @@ TEMPLATES = {
 COVERAGE = 0.8
 #: Words that tell one license from another. Those among a template's first OPENING words must be matched.
 IDENTIFYING = (
-    "Apache MIT BSD ISC GNU GPL LGPL AGPL Lesser Affero Mozilla MPL Eclipse EPL CC CC0 BY SA NC ND Attribution ShareAlike "
-    "NonCommercial NoDerivatives reserved 2 3"
+    "Apache MIT BSD ISC GNU GPL LGPL AGPL Lesser Library Affero Mozilla MPL Eclipse EPL CC CC0 BY SA NC ND Attribution ShareAlike "
+    "NonCommercial NoDerivatives reserved 1 2 3 v2 v3"
 )
 OPENING = 16
 
@@ -204,12 +237,12 @@ def _patterns(templates: Mapping[str, str | Sequence[str]], coverage: float) ->
 
 
 def _best(found: list[tuple[_Pattern, list[tuple[int, int]]]]) -> Iterator[tuple[_Pattern, list[tuple[int, int]]]]:
-    """The notices without those whose identifying words belong to one with more matches."""
+    """The notices without those whose identifying words belong to one with more matches, or as many closer together."""
     taken: set[int] = set()
-    for pattern, pairs in sorted(found, key=lambda f: (-len(f[1]), len(f[0].words), f[0].license)):
+    for pattern, pairs in sorted(found, key=lambda f: (-len(f[1]), len(f[0].words), f[1][-1][0] - f[1][0][0], f[0].license)):
         telling = np.isin(pattern.words, pattern.identifying)
         own = [i for i, j in pairs if telling[j] or not len(pattern.identifying)]
-        if 2 * sum(i in taken for i in own) <= len(own):
+        if 2 * sum(i in taken for i in own) < len(own):
             taken.update(i for i, _ in pairs)
             yield pattern, pairs
 

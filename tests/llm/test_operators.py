@@ -227,11 +227,16 @@ def test_every_common_license_line_and_full_text_is_reported(spark):
     lines = {
         "All rights reserved.": "All-rights-reserved", "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
         "Released under the MIT License.": "MIT", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
-        "This work is licensed under the GNU General Public License, version 3.": "GPL",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "licensed under the GNU General Public License, version 2, for 3 years": "GPL-2.0", "Licensed under the GNU GPL": "GPL",
         "Released under the BSD License": "BSD", "Licensed under CC BY 4.0": "CC-BY", "Licensed under CC BY-SA 4.0": "CC-BY-SA",
-        "Licensed under the Mozilla Public License, Version 2.0": "MPL", "Released under the ISC License": "ISC",
-        "licensed under the GNU Lesser General Public License, version 2.1": "LGPL",
-        "licensed under the GNU Affero General Public License, version 3": "AGPL",
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0", "Released under the ISC License": "ISC",
+        "licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0", "Licensed under the GNU GPL v2": "GPL-2.0",
+        "licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of "
+        "the License, or (at your option) any later version.": "GPL-2.0-later",
+        "Licensed under the Mozilla Public License, Version 1.1": "MPL-1.1", "SPDX-License-Identifier: GPL-3.0": "GPL-3.0",
     }
     whole = {
         t: name for name, given in licenses.TEMPLATES.items() if not isinstance(given, str) for t in given if len(t) > 600
