@@ -131,7 +131,7 @@ def approx_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def coin_selector(spark: SparkSession, root: str) -> DataFrame:
     """Coins having at least one candle, with their place in binary order."""
-    return serving.list_series(daily_ohlcv(spark, root))
+    return serving.list_series(staging.valid_prices(raw_prices(spark, root)))
 
 
 def select_series(spark: SparkSession, root: str, coin_id: str = SELECTED_COIN, complete_only: bool = True) -> DataFrame:
@@ -151,20 +151,21 @@ def volatility_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def series_chart_data(spark: SparkSession, root: str) -> DataFrame:
     """Complete candles with moving averages, volatilities and drawdown, in coin and date order."""
-    fct = daily_ohlcv(spark, root)
+    fct = materialize(daily_ohlcv(spark, root), "fct_daily_ohlcv", location=new_location(spark, "fct_daily_ohlcv"))
     return serving.series_history(fct, metrics.build_coin_metrics(fct))
 
 
-def _correlations_table(spark: SparkSession, root: str) -> DataFrame:
-    """The correlation mart written as a table, so serving queries scan it instead of re-pairing."""
-    fct_metrics = materialize(coin_metrics(spark, root), "fct_coin_metrics", location=new_location(spark, "fct_coin_metrics"))
-    return materialize(correlation.build_coin_correlations(fct_metrics), "fct_coin_correlations",
-                       location=new_location(spark, "fct_coin_correlations"))
+def _latest_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """The newest correlations as a table; those of all dates only if no pair has enough dates up to the newest one."""
+    fct_metrics = _metrics_table(spark, root)
+    latest = materialize(correlation.latest_correlations(fct_metrics), "latest_correlations",
+                         location=new_location(spark, "latest_correlations"))
+    return correlation.build_coin_correlations(fct_metrics) if latest.isEmpty() else latest
 
 
 def latest_correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Correlations on the table's latest date, mirrored, in long form."""
-    return serving.latest_correlation_pairs(_correlations_table(spark, root))
+    return serving.latest_correlation_pairs(_latest_correlations(spark, root))
 
 
 def top_correlated_partners(spark: SparkSession, root: str) -> DataFrame:
