@@ -391,7 +391,7 @@ def ingest_coin_snapshot(spark: SparkSession, root: str) -> DataFrame:
     spark = _prep(spark)
     rows = ingest.coin_snapshot_rows(read_table(spark, root, "markets_payloads"))
     log_root = new_location(spark, "raw_coins_log")
-    ingest.land_coin_snapshots(rows, log_root, log_root.rsplit("-", 1)[1])
+    ingest.land_runs(rows, log_root, log_root.rsplit("-", 1)[1])
     return read_raw(spark, log_root, "coins")
 
 
