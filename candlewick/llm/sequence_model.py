@@ -6,7 +6,8 @@ whole training corpus. The classes keep the tables of the model small at any siz
 stays exact: that of the class sequence, from the scaled forward recursion, times that of each word in its class.
 
 Training is Baum-Welch: every task works out the expected counts of its documents, Spark sums them, and the next round
-starts from the new model. The first rounds run over a sample, the last ones over all training documents.
+starts from the new model. Every round covers all training documents, whose classes are written to a table once. Training
+ends when a round hardly raises the likelihood any more.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from candlewick.llm.text import LOWER, HashIndex, mixed, slices, utf8, word_hash
 
 #: Hidden states, frequent words with a class of their own, and classes of other words.
 STATES, FREQUENT, ENDINGS = 8, 4096, 512
-#: Rounds over about SAMPLE_TEXTS documents, then over all.
-SAMPLE_ROUNDS, FULL_ROUNDS, SAMPLE_TEXTS = 12, 2, 4_000
+#: Training ends after a round that raises the natural log-likelihood by less than this for each token.
+LEAST_GAIN = 0.005
 #: Words after which a training text is cut, to work on many pieces side by side. Scoring never cuts.
 _PIECE = 256
+#: Steps between two scalings. Values stay far within the range of doubles in between.
+_SCALED = 4
 
 
 def text_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,6 +45,22 @@ def text_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word_hashes(data, starts, ends), endings, np.searchsorted(owner, np.arange(len(column) + 1))
 
 
+class _Steps:
+    """The tokens of many sequences ordered by their place in the sequence, so that each step works on one stretch.
+
+    The longest sequences come first: those that still run at a step are the first ones of the step before.
+    """
+
+    def __init__(self, begins: np.ndarray, lengths: np.ndarray) -> None:
+        self.order = np.argsort(-lengths, kind="stable")
+        live = len(lengths) - np.cumsum(np.bincount(lengths))[:-1] if len(lengths) else np.zeros(0, np.int64)
+        ends = np.cumsum(live)
+        self.spans = list(zip((ends - live).tolist(), ends.tolist(), strict=True))
+        rank = np.arange(live.sum()) - np.repeat(ends - live, live)
+        self.at = begins[self.order][rank] + np.repeat(np.arange(len(live)), live)
+        self.last = (ends - live)[lengths[self.order] - 1] + np.arange(len(lengths))
+
+
 class Model(NamedTuple):
     """Start, transition and emission probabilities, and the hashes of the frequent words."""
 
@@ -56,53 +75,65 @@ class Model(NamedTuple):
         codes = np.insert(np.where(own >= 0, own, FREQUENT + endings), heads[1:], FREQUENT + ENDINGS)
         return codes, heads[:-1] + np.arange(len(heads) - 1), np.diff(heads) + 1
 
-    def forward(self, codes: np.ndarray, begins: np.ndarray, lengths: np.ndarray, keep: bool = False):
-        """Log-likelihood of each sequence by the scaled forward recursion; with `keep`, the scaled values as well."""
-        order = np.argsort(-lengths, kind="stable")
-        begins, falling = begins[order], -lengths[order]
-        total, state = np.zeros(len(order)), np.tile(self.start, (len(order), 1))
-        kept = np.zeros((len(codes), STATES)) if keep else None
-        for step in range(-int(falling[0]) if len(order) else 0):
-            live = np.searchsorted(falling, -step, "left")
-            at = begins[:live] + step
-            state = (state[:live] @ self.moves if step else state[:live]) * self.emits[codes[at]]
-            scale = state.sum(axis=1)
-            state /= scale[:, None]
-            total[:live] += np.log(scale)
-            if keep:
-                kept[at] = state
-        out = np.empty(len(order))
-        out[order] = total
-        return (out, kept) if keep else out
-
-    def expected(self, codes: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Expected counts of starts, moves and emissions in a row."""
-        _, ahead = self.forward(codes, begins, lengths, keep=True)
-        order = np.argsort(-lengths, kind="stable")
-        begins, falling = begins[order], -lengths[order]
-        start, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((len(self.emits), STATES))
-        weights, back = np.zeros((len(codes), STATES)), np.ones((len(order), STATES))
-        for step in range(-int(falling[0]) - 1 if len(order) else -1, -1, -1):
-            live = np.searchsorted(falling, -step, "left")
-            at = begins[:live] + step
-            share = ahead[at] * back[:live]
-            weights[at] = share / share.sum(axis=1, keepdims=True)
+    def forward(self, codes: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Log-likelihood of each sequence by the scaled forward recursion."""
+        steps = _Steps(begins, lengths)
+        return self._ahead(steps, self._emitted(codes[steps.at]), self.start[:, None])[1]
+
+    def _emitted(self, codes: np.ndarray) -> np.ndarray:
+        """Emission probability of each token in each state, one contiguous row for each state."""
+        return np.take(np.ascontiguousarray(self.emits.T), codes, axis=1)
+
+    def _ahead(self, steps: _Steps, emits: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Forward values of every token, in the order of `steps`, and the log-likelihood of each sequence."""
+        ahead, logs = np.empty_like(emits), np.zeros(len(steps.order))
+        for step, (low, high) in enumerate(steps.spans):
+            here = ahead[:, low:high]
             if step:
-                here = self.emits[codes[at]] * back[:live]
-                before = ahead[at - 1]
-                norm = np.einsum("ni,ij,nj->n", before, self.moves, here)
-                moves += self.moves * ((before / norm[:, None]).T @ here)
-                back[:live] = here @ self.moves.T
-                back[:live] /= back[:live].sum(axis=1, keepdims=True)
+                np.matmul(self.moves.T, ahead[:, before : before + high - low], out=here)
+                here *= emits[:, low:high]
             else:
-                start = weights[at].sum(axis=0)
-        for k in range(STATES):
-            emits[:, k] = np.bincount(codes, weights[:, k], len(emits))
-        return np.concatenate([start, moves.ravel(), emits.ravel()])
+                np.multiply(start, emits[:, low:high], out=here)
+            if step % _SCALED == 0:
+                scale = here.sum(axis=0)
+                here /= scale
+                logs[: high - low] += np.log(scale)
+            before = low
+        total = np.empty(len(logs))
+        total[steps.order] = logs + np.log(ahead[:, steps.last].sum(axis=0))
+        return ahead, total
+
+    def expected(self, codes: np.ndarray, begins: np.ndarray, lengths: np.ndarray, first: np.ndarray | None = None) -> np.ndarray:
+        """Expected counts of starts, moves and emissions in a row, and last the log-likelihood.
+
+        Where `first` is false, a sequence continues a text: it begins with the states usual after many words, and does
+        not count as a start.
+        """
+        steps = _Steps(begins, lengths)
+        first = np.ones(len(begins), bool) if first is None else first[steps.order]
+        later = self.start @ np.linalg.matrix_power(self.moves, _PIECE)
+        codes = codes[steps.at]
+        emits = self._emitted(codes)
+        ahead, total = self._ahead(steps, emits, np.where(first, self.start[:, None], later[:, None]))
+        back, nexts = np.ones_like(emits), np.zeros_like(emits)
+        for step in range(len(steps.spans) - 1, 0, -1):
+            low, high = steps.spans[step]
+            before = steps.spans[step - 1][0]
+            here = nexts[:, before : before + high - low]
+            np.multiply(emits[:, low:high], back[:, low:high], out=here)
+            if step % _SCALED == 0:
+                here /= here.sum(axis=0)
+            np.matmul(self.moves, here, out=back[:, before : before + high - low])
+        back *= ahead
+        norm = back.sum(axis=0)
+        back /= norm
+        ahead /= norm
+        emitted = np.stack([np.bincount(codes, weights, len(self.emits)) for weights in back], axis=1)
+        return np.concatenate([back[:, : len(first)] @ first, (self.moves * (ahead @ nexts.T)).ravel(), emitted.ravel(), [total.sum()]])
 
     def updated(self, counts: np.ndarray) -> Model:
-        """The model that fits the expected counts best, with a little weight on what was never seen."""
-        start, moves, emits = np.split(counts, [STATES, STATES + STATES**2])
+        """The model that fits the counts from `expected` best, with a little weight on what was never seen."""
+        start, moves, emits = np.split(counts[:-1], [STATES, STATES + STATES**2])
         start, moves, emits = start + 0.1, moves.reshape(STATES, -1) + 0.1, emits.reshape(-1, STATES) + 0.01
         return self._replace(start=start / start.sum(), moves=moves / moves.sum(axis=1, keepdims=True), emits=emits / emits.sum(axis=0))
 
@@ -114,25 +145,54 @@ def _first_model(frequent: np.ndarray) -> Model:
     return Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(axis=0), HashIndex(frequent))
 
 
-def _round(texts: DataFrame, model: Model) -> Model:
-    """One Baum-Welch round over all given texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def _coded(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The word classes of all texts and the number of tokens in each, a few megabytes of text to a row."""
+    shared = texts.sparkSession.sparkContext.broadcast(_first_model(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = 0.0
         for batch in slices(batches, "text"):
-            codes, begins, lengths = shared.value.classes(*text_words(batch.column("text")))
-            cuts = [np.arange(a, a + n, _PIECE) for a, n in zip(begins, lengths, strict=True)]
-            begins = np.concatenate(cuts)
-            counts = counts + shared.value.expected(codes, begins, np.diff(begins, append=len(codes)))
+            codes, _, lengths = shared.value.classes(*text_words(batch.column("text")))
+            values = codes.astype(np.uint16).tobytes(), lengths.astype(np.int64).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in values], ["codes", "lengths"])
+
+    return saved(texts.mapInArrow(run, "codes binary, lengths binary"), "word-classes")
+
+
+def _round(coded: DataFrame, model: Model) -> tuple[Model, float]:
+    """One Baum-Welch round over all texts: the new model, and the log-likelihood for each token under the old one."""
+    shared = coded.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = 0.0
+        for batch in batches:
+            for row in zip(batch.column("codes"), batch.column("lengths"), strict=True):
+                codes, lengths = (np.frombuffer(v.as_buffer(), t) for v, t in zip(row, (np.uint16, np.int64), strict=True))
+                counts = counts + shared.value.expected(codes, *pieces(lengths))
         if not np.isscalar(counts):
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["place", "n"])
 
-    found = texts.mapInArrow(run, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(STATES + STATES**2 + model.emits.size)
+    found = coded.mapInArrow(run, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(STATES + STATES**2 + model.emits.size + 1)
     counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
-    return model.updated(counts)
+    return model.updated(counts), counts[-1] / counts[STATES + STATES**2 : -1].sum()
+
+
+def pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the pieces of texts that follow each other begin, how long they are, and which ones begin a text."""
+    parts = -(-lengths // _PIECE)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    begins = np.repeat(np.cumsum(lengths) - lengths, parts) + nth * _PIECE
+    return begins, np.diff(begins, append=lengths.sum()), nth == 0
+
+
+def trained(texts: DataFrame, frequent: np.ndarray) -> Model:
+    """The model after as many rounds over all texts as raise the likelihood noticeably."""
+    coded, model, before, gain = _coded(texts, frequent), _first_model(frequent), -np.inf, np.inf
+    while gain >= LEAST_GAIN:
+        model, reached = _round(coded, model)
+        before, gain = reached, reached - before
+    return model
 
 
 def score(docs: DataFrame, learns: str = "learns", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -174,14 +234,7 @@ def score(docs: DataFrame, learns: str = "learns", id_column: str = "doc_id", te
     np.subtract.at(in_class[0], top.column("ending").to_numpy(), top.column("n").to_numpy())
     np.subtract.at(in_class[1], top.column("ending").to_numpy(), 1)
 
-    model, training = _first_model(frequent), docs.where("learns").select("text")
-    if ends:
-        part = int((1 << 20) * min(1.0, SAMPLE_TEXTS / ends))
-        sample = saved(training.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part), "sample")
-        for _ in range(SAMPLE_ROUNDS):
-            model = _round(sample, model)
-        for _ in range(FULL_ROUNDS):
-            model = _round(training, model)
+    model = trained(docs.where("learns").select("text"), frequent) if ends else _first_model(frequent)
     shared = spark.sparkContext.broadcast((model, in_class))
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:

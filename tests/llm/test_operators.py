@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -291,6 +293,42 @@ def test_baum_welch_raises_the_likelihood_and_forward_is_exact():
     assert model.forward(codes, np.array([0]), np.array([3]))[0] == pytest.approx(np.log(total))
 
 
+def test_sequence_training_counts_only_the_first_piece_of_a_text_as_a_start():
+    begins, lengths, first = sequence_model.pieces(np.array([1, 600, 256]))
+    assert begins.tolist() == [0, 1, 257, 513, 601] and lengths.tolist() == [1, 256, 256, 88, 256]
+    assert first.tolist() == [True, True, False, False, True]
+    model = sequence_model._first_model(np.arange(5, dtype=np.uint64))
+    counts = model.expected(np.arange(857) % 7, begins, lengths, first)
+    assert counts[: sequence_model.STATES].sum() == pytest.approx(3)
+    assert counts[sequence_model.STATES + sequence_model.STATES**2 : -1].sum() == pytest.approx(857)
+
+
+def test_sequence_scores_equal_a_count_by_hand_and_a_plain_recursion(spark):
+    """Base score, known tokens and the model's score, against loops over single words."""
+    texts = [*ODD[:-1], *(text(name, i, 30 + 300 * (i == 2)) for name in VOCABULARY for i in range(4)), "wokka never-seen-word"]
+    rows = [(i, t, i % 4 != 1) for i, t in enumerate(texts)]
+    docs = near_duplicates.saved(spark.createDataFrame(rows, "doc_id long, text string, learns boolean"), "sequences")
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    counts = Counter(w for _, t, learns in rows if learns for w in [*split(t), None])
+    n, kinds = sum(counts.values()), len(counts)
+    known = [w for w in counts if w]
+    hashes = sequence_model.text_words(pa.array([" ".join(known)]))[0].view(np.int64)
+    by_count = sorted(zip([-counts[w] for w in known], hashes.tolist(), strict=True))
+    frequent = np.array([h for _, h in by_count]).view(np.uint64)
+    model = sequence_model.trained(docs.where("learns").select("text"), frequent)
+    found = {r["doc_id"]: r for r in sequence_model.score(docs).collect()}
+    for i, t, _ in rows:
+        tokens = [*split(t), None]
+        row = found[i]
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(tokens), sum(w in counts for w in tokens), n)
+        assert row["base_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / (n + kinds + 1)) for w in tokens))
+        codes, _, _ = model.classes(*sequence_model.text_words(pa.array([t])))
+        state, total = model.start * model.emits[codes[0]], 0.0
+        for code in codes[1:]:
+            total, state = total + math.log(state.sum()), state / state.sum() @ model.moves * model.emits[code]
+        assert row["score"] == pytest.approx((total + math.log(state.sum())) / math.log(10), rel=1e-6)
+
+
 def test_pipeline_stages_keep_clean_documents_once(spark):
     root = os.environ["TEST_DATA_DIR"]
     out = corpus_pipeline.run(spark, f"{root}/odd")
