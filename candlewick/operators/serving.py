@@ -173,3 +173,25 @@ def summarise_exports(dim: DataFrame, candles: DataFrame, metrics: DataFrame, co
     for part in (per_candle, per_metric, per_pair):
         out = out.join(part, "coin_id", "full_outer")
     return out.fillna(0, ["n_candles", "n_metrics", "n_correlations"])
+
+
+def coin_overview(dim: DataFrame, fact: DataFrame, metrics: DataFrame, corrs: DataFrame) -> DataFrame:
+    """One row per coin of any mart: its metadata, latest candle, latest metrics and strongest latest correlation.
+
+    What a mart lacks is NULL. ``best_corr`` is taken on the latest date of all pairs.
+    """
+    candle = fact.groupBy("coin_id").agg(
+        F.max("price_date").alias("last_date"), F.max_by("close_usd", "price_date").alias("last_close_usd")
+    )
+    figures = ("daily_return", "volatility_30d_ann", "drawdown_from_peak")
+    measured = metrics.groupBy("coin_id").agg(
+        F.max("price_date").alias("metrics_date"), *(F.max_by(name, "price_date").alias(name) for name in figures)
+    )
+    newest = corrs.agg(F.max("price_date")).scalar()
+    linked = corrs.select(F.explode(F.array("base_coin_id", "quote_coin_id")).alias("coin_id"), "price_date", "corr_30d").groupBy("coin_id").agg(
+        F.count(F.lit(1)).alias("n_correlations"), F.max(F.when(F.col("price_date") == newest, F.col("corr_30d"))).alias("best_corr")
+    )
+    out = dim.select("coin_id", "symbol", "coin_name", "market_cap_rank")
+    for part in (candle, measured, linked):
+        out = out.join(part, "coin_id", "full")
+    return out.withColumn("n_correlations", F.coalesce("n_correlations", F.lit(0).cast("bigint")))

@@ -25,6 +25,7 @@ from candlewick.sources.marts import materialize, read_mart
 from candlewick.sources.raw import land_raw, read_raw
 from candlewick.sources.tables import read_table, table_path
 from candlewick.streaming import jobs as streams
+from candlewick.streaming import marts as mart_streams
 from candlewick.streaming.tables import rebalanced
 from candlewick.workspace import new_location
 
@@ -653,3 +654,12 @@ def stream_tick_runs(spark: SparkSession, root: str) -> DataFrame:
 def stream_stale_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Spells in which load runs brought no fresh price of a coin, kept by a resumable stream over the raw price log."""
     return streams.stream_stale_alerts(spark, table_path(root, "raw_prices"), _stream_root(spark, "stream_stale_alerts"))
+
+
+def stream_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Each coin's latest figures, from four marts that resumable streams over both raw logs keep and publish."""
+    out = mart_streams.stream_marts(
+        spark, table_path(root, "raw_prices"), table_path(root, "checked_coins"), _stream_root(spark, "stream_marts")
+    )
+    names = ("dim_coin", "fct_daily_ohlcv", "fct_coin_metrics", "fct_coin_correlations")
+    return serving.coin_overview(*(read_mart(spark, out, name) for name in names))

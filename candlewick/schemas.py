@@ -100,4 +100,9 @@ COIN_METRICS = T.StructType([
     *(T.StructField(name, T.DoubleType()) for name in COIN_METRICS_COLUMNS[2:]),
 ])
 
-CORRELATION_COLUMNS = ["base_coin_id", "quote_coin_id", "price_date", "corr_30d", "n_obs"]
+CORRELATIONS = T.StructType([
+    T.StructField("base_coin_id", T.StringType()), T.StructField("quote_coin_id", T.StringType()),
+    T.StructField("price_date", T.DateType()), T.StructField("corr_30d", T.DoubleType()), T.StructField("n_obs", T.LongType()),
+])
+
+CORRELATION_COLUMNS = [f.name for f in CORRELATIONS.fields]

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("raw_prices", "raw_coins", "chart_payloads", "markets_payloads", "ingest_state", "tracked_coins")
+TABLES = ("raw_prices", "raw_coins", "checked_coins", "chart_payloads", "markets_payloads", "ingest_state", "tracked_coins")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

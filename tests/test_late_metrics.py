@@ -11,9 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlewick import schemas
-from candlewick.operators import candles, metrics, staging
+from candlewick.operators import candles, correlation, metrics, staging
+from candlewick.operators.quality import QualityGateFailed
 from candlewick.sources.raw import read_raw
 from candlewick.streaming import jobs as streams
+from candlewick.streaming import marts
 from candlewick.streaming.tables import MergedTable
 
 DAY_MS = 86_400_000
@@ -93,3 +95,42 @@ def test_a_late_tick_joins_two_runs(spark, scratch):
     assert [tuple(row)[1:] for row in found] == [
         (at(0), at(3), 3, None), (at(23), at(25), 2, 20 * 3600), (at(38), at(42), 3, 13 * 3600),
     ]
+
+
+def _coins(spark, folder: str, load: int, symbol: str | None) -> None:
+    """Made-up metadata of the two coins."""
+    rows = [{"coin_id": c, "symbol": symbol, "name": f"{c}{load}", "_loaded_at": f"1970-02-0{load}T00:00:00+00:00"} for c in "ab"]
+    spark.createDataFrame(rows, schemas.RAW_COINS).coalesce(1).write.parquet(f"{folder}/load_id={load}")
+
+
+def test_marts_kept_by_streams_equal_a_rebuild_and_only_sound_ones_are_published(spark, scratch):
+    _log(spark, f"{scratch}/log", 5, 3, days=30)
+    _coins(spark, f"{scratch}/coins", 2, "x")
+    _coins(spark, f"{scratch}/coins", 1, "y")
+    run = lambda: marts.stream_marts(spark, f"{scratch}/log", f"{scratch}/coins", f"{scratch}/job", max_files=1)
+    exported = lambda name: sorted(tuple(row) for row in spark.read.parquet(f"{scratch}/job/exports/{name}").collect())
+    run()
+    rebuilt = metrics.build_coin_metrics(candles.build_daily_ohlcv(staging.stage_prices(read_raw(spark, f"{scratch}/log"))))
+    assert exported("fct_coin_metrics") == sorted(rebuilt.collect())
+    expected = sorted(correlation.build_coin_correlations(rebuilt).collect())
+    found = exported("fct_coin_correlations")
+    assert [row[:3] + row[4:] for row in found] == [row[:3] + row[4:] for row in expected] and len(found) > 5
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-9)
+    before = exported("dim_coin")
+    assert [row[:3] for row in before] == [("a", "X", "a2"), ("b", "X", "b2")]
+    _coins(spark, f"{scratch}/coins", 3, None)
+    with pytest.raises(QualityGateFailed, match="symbol"):
+        run()
+    assert exported("dim_coin") == before
+
+
+def test_correlations_from_a_date_on_equal_a_full_rebuild(spark):
+    """Coins with long gaps need shared dates from far before the first date."""
+    r, start = random.Random(3), dt.date(2026, 1, 1)
+    rows = [(c, start + dt.timedelta(days=d), r.gauss(0, 1)) for c in "abcd" for d in range(150) if c != "d" or not 40 < d < 118]
+    table = spark.createDataFrame(rows, "coin_id string, price_date date, daily_log_return double")
+    first = start + dt.timedelta(days=120)
+    expected = [row for row in sorted(correlation.build_coin_correlations(table).collect()) if row.price_date >= first]
+    found = sorted(correlation.correlations_since(table, first).collect())
+    assert [row[:3] + row[4:] for row in found] == [row[:3] + row[4:] for row in expected] and len(found) == 6 * 30
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-9)
