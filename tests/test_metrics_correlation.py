@@ -84,6 +84,13 @@ def test_pairs_do_not_depend_on_block_count(spark):
     assert one == sorted(correlation.build_coin_correlations(m).collect())
 
 
+def test_pairs_are_not_shuffled(spark):
+    m = metrics.build_coin_metrics(fact(spark, {"a": [1.0, 2.0, 4.0], "b": [1.0, 3.0, 2.0]}))
+    plan = correlation.build_coin_correlations(m, blocks=1)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "quote_coin_id" in line]
+
+
 def test_describing_all_relations_starts_no_job(spark, tables):
     raw = read_table(spark, tables, "raw_prices"), read_table(spark, tables, "raw_coins")
     spark.sparkContext.setJobGroup("describe", "only plans")
