@@ -598,7 +598,8 @@ def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_stability(spark: SparkSession, root: str) -> DataFrame:
     """Per pair, how much its correlation moved over the last seven dates that both coins share."""
-    return correlation.correlation_stability(correlation.build_coin_correlations(_metrics_table(spark, root)))
+    returns = correlation.defined_returns(_metrics_table(spark, root))
+    return correlation.correlation_stability(correlation.pair_histories(returns, newest=7))
 
 
 def build_coin_history(spark: SparkSession, root: str) -> DataFrame:
