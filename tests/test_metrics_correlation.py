@@ -9,7 +9,7 @@ import pytest
 
 from candlewick.plans import pipeline
 from candlewick.sources.tables import read_table
-from candlewick.operators import correlation, metrics
+from candlewick.operators import correlation, metrics, quality
 from candlewick.schemas import DAILY_OHLCV
 
 
@@ -91,6 +91,15 @@ def test_pairs_are_not_shuffled(spark):
     assert not [line for line in plan.splitlines() if "Exchange" in line and "quote_coin_id" in line]
 
 
+def test_repeated_pairs_are_counted(spark):
+    days = [dt.date(1969, 12, 31) + dt.timedelta(days=d) for d in range(130)] + [None]
+    rows = [("a", "b", day) for day in days] + [("a", "c", days[0])]
+    key = "base_coin_id", "quote_coin_id", "price_date"
+    table = spark.createDataFrame(rows + 2 * rows[63:65] + rows[-2:], "base_coin_id string, quote_coin_id string, price_date date")
+    assert quality.violations(table, quality.unique(*key)).count() == 4
+    assert quality.violations(table.distinct(), quality.unique(*key)).count() == 0
+
+
 def test_describing_all_relations_starts_no_job(spark, tables):
     raw = read_table(spark, tables, "raw_prices"), read_table(spark, tables, "raw_coins")
     spark.sparkContext.setJobGroup("describe", "only plans")
