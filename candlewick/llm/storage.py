@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from candlewick.workspace import new_location
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write the rows under the session's shared checkpoint folder and read them back, which also cuts the lineage."""
+def saved(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+    """Write the rows under the session's shared checkpoint folder and read them back, which also cuts the lineage.
+
+    Reading decodes thousands of rows of a file at once. Where single rows are large, `rows_per_file` bounds how many.
+    """
     path = new_location(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -33,7 +33,9 @@ from candlewick.llm.storage import saved
 from candlewick.llm.text import slices
 
 #: Distinct parts that a task remembers, and how many new ones are aligned at once.
-REMEMBERED, AT_ONCE = 200_000, 1 << 14
+REMEMBERED, AT_ONCE = 100_000, 1 << 14
+#: Parcels of texts in a file. Each takes some megabytes, and a file's parcels are decoded together.
+PARCELS_IN_FILE = 4
 
 _PARTS = re.compile(r"(?<=\S) (?=\S)")
 #: What follows a token's id in the text form of a group: another token, the other tokenizer's tokens, the next group.
@@ -283,7 +285,7 @@ def compare(docs: DataFrame, pairs: TokenPairs, id_column: str = "doc_id", text_
 
     lists = "counts array<int>, n_parts array<int>, parts array<int>, times array<int>, n_places array<int>, places array<int>"
     schema = f"parcel long, ids array<{kind}>, digests array<string>, {lists}, n array<int>, links array<long>"
-    parcels = saved(docs.mapInArrow(run, schema), "token-links")
+    parcels = saved(docs.mapInArrow(run, schema), "token-links", PARCELS_IN_FILE)
 
     counted = parcels.select(F.inline(F.arrays_zip("links", "n"))).groupBy(F.col("links").alias("link")).agg(F.sum("n").alias("n"))
     of_a = Window.partitionBy(F.shiftright("link", 32))  # at most one row for each id of B

@@ -166,3 +166,8 @@ def test_pipeline_of_an_empty_table_and_without_languages(spark, tables):
     assert corpus_pipeline.keep_known_languages(spark, docs.selectExpr("doc_id", "text", "cast(null as string) as lang"), folder).count() == 45
     docs.limit(0).write.mode("overwrite").parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_saved_rows_are_spread_over_files(spark):
+    table = saved(spark.range(0, 10, numPartitions=1), "numbers", rows_per_file=4)
+    assert len(table.inputFiles()) == 3 and sorted(r.id for r in table.collect()) == list(range(10))
