@@ -43,6 +43,13 @@ def test_latest_pairs_are_mirrored_and_the_matrix_is_symmetric(spark):
     assert {(r.coin_a, r.coin_b) for r in top} == {("a", "b"), ("b", "a"), ("c", "b")}
 
 
+def test_no_task_sends_whole_matrix_rows_with_few_values(spark):
+    pairs = serving.mirror_pairs(corrs(spark, [("a", "b", D, 0.5, 20), ("a", "c", D, 0.1, 20)]))
+    matrix = serving.correlation_matrix(pairs, ["a", "b", "x"])
+    assert [tuple(r) for r in matrix.collect()] == [("a", None, 0.5, None), ("b", 0.5, None, None), ("c", 0.1, None, None)]
+    assert "pivotfirst" not in matrix._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_kpis_skip_coins_with_only_partial_days_and_format_text(spark):
     rows = []
     for coin, closes, complete in [("a", [1000.0, 1234.5, 1250.0], True), ("p", [5.0, 6.0], False)]:
