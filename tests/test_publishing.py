@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.plans import daily, pipeline
-from candlewick.sources.marts import export_marts, read_mart
+from candlewick.sources.marts import export_marts, materialize, read_mart
 from candlewick.sources.raw import ENTITY_SCHEMAS, land_raw
 from candlewick.sources.tables import read_table, table_path
 from candlewick.streaming.tables import table_exists
@@ -29,6 +29,17 @@ def test_exports_replace_earlier_ones_and_read_back_unchanged(spark, tables, scr
     assert read_mart(spark, out, "dim_coin").count() == rel.dim_coin.count()
 
 
+def test_written_tables_become_the_exports(spark, scratch):
+    out = f"{scratch}/exports"
+    export_marts({"a": spark.range(9)}, out)
+    table = materialize(spark.range(3), "a", location=f"{scratch}/marts/a")
+    files = set(map(os.path.basename, table.inputFiles()))
+    assert export_marts({"a": table}, out, written=f"{scratch}/marts").collect() == [("a", 3)]
+    back = read_mart(spark, out, "a")
+    assert sorted(r.id for r in back.collect()) == [0, 1, 2] and set(map(os.path.basename, back.inputFiles())) == files
+    assert not table_exists(spark, f"{scratch}/marts/a")
+
+
 def test_daily_run_stops_before_exporting_when_a_check_fails(spark, scratch):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     ws = daily.Workspace.at(f"{scratch}/ws", raw_prices=[table_path(root, "raw_prices")],
