@@ -113,19 +113,27 @@ class TokenPairs:
             bytes([int(read.id_to_piece(i)[1:-1], 16)]) if read.is_byte(i) else read.id_to_piece(i).replace("▁", " ").encode()
             for i in range(read.vocab_size())
         ])
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers, self.groups = _Numbers(), []
+        #: How often each part was met, counted half each time that rarer ones were forgotten.
+        self.uses = np.zeros(0, np.int64)
         #: For each part: tokens of A and of B, groups, links, and whether both tokenizers give back its bytes.
         self.counts = np.zeros((0, 5), np.int64)
         #: The links of all parts in a row, each as one number of A's and B's token, and where those of each part begin.
         self.links, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
+    def _forget_rare(self) -> None:
+        """Keep the parts that were met more than once, or the most frequent ones if these are over half of what is remembered."""
+        order = np.argsort(-self.uses, kind="stable")[: REMEMBERED // 2]
+        kept = np.sort(order[self.uses[order] > 1])
+        names = list(self.numbers)
+        self.numbers, self.groups = _Numbers((names[k], i) for i, k in enumerate(kept.tolist())), [self.groups[k] for k in kept.tolist()]
+        self.links, sizes = gathered(self.links, self.starts, kept)
+        self.uses, self.counts, self.starts = self.uses[kept] // 2, self.counts[kept], _bounds(sizes)
+
     def parts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the parts of all texts in a row, and where each text's begin."""
         if len(self.numbers) > REMEMBERED:
-            self._forget()
+            self._forget_rare()
         known, found, ends = len(self.numbers), [], [0]
         for text in texts:
             if text:
@@ -134,10 +142,14 @@ class TokenPairs:
         new = list(islice(self.numbers, known, None))
         for at in range(0, len(new), AT_ONCE):
             self._align(new[at : at + AT_ONCE])
-        return np.array(found, np.int64), np.array(ends)
+        found = np.array(found, np.int64)
+        uses = np.bincount(found, minlength=len(self.numbers))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        return found, np.array(ends)
 
     def _align(self, parts: list[str]) -> None:
-        encoded = [e.ids for e in self.first.encode_batch([f" {part}" for part in parts], add_special_tokens=False)]
+        encoded = [e.ids for e in self.first.encode_batch_fast([f" {part}" for part in parts], add_special_tokens=False)]
         pieces = self.second.encode(parts, num_threads=1)
         heads = _bounds(np.array([len(part.encode()) + 1 for part in parts]))
         whole = np.frombuffer("".join(f" {part}" for part in parts).encode(), np.uint8)

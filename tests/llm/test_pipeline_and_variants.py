@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from candlewick.llm import document_quality, language, letter_trees, spelling, token_alignment
+from candlewick.llm import context_trees, document_quality, language, letter_trees, spelling, token_alignment
 from candlewick.llm.storage import saved
 
 ODD = [None, "", " ", "  a  b ", "a\n b\n\n  c", "x▁y z", "日本 語　テ ス", "<s> </s><|endoftext|> é ½", "\x1c a\x00 \x85b", "x" * 3000]
@@ -171,3 +171,16 @@ def test_pipeline_of_an_empty_table_and_without_languages(spark, tables):
 def test_saved_rows_are_spread_over_files(spark):
     table = saved(spark.range(0, 10, numPartitions=1), "numbers", rows_per_file=4)
     assert len(table.inputFiles()) == 3 and sorted(r.id for r in table.collect()) == list(range(10))
+
+
+def test_frequent_parts_are_aligned_once(monkeypatch, tokenizer_dir):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 8)
+    pairs = token_alignment.load(f"{tokenizer_dir}/byte_bpe_50k.json", f"{tokenizer_dir}/piece_bpe_32k.model")
+    aligned, align = [], pairs._align
+    monkeypatch.setattr(pairs, "_align", lambda parts: (aligned.extend(parts), align(parts)))
+    for i in range(6):
+        found, _ = pairs.parts([f"the price of the coin {' '.join(f'x{i}{j}' for j in range(9))}", "the coin"])
+        fresh = token_alignment.load(f"{tokenizer_dir}/byte_bpe_50k.json", f"{tokenizer_dir}/piece_bpe_32k.model")
+        assert [pairs.groups[p] for p in found[-2:]] == [fresh.groups[p] for p in fresh.parts(["the coin"])[0]]
+        assert len(pairs.numbers) == len(pairs.groups) == len(pairs.counts) == len(pairs.starts) - 1 < 20
+    assert aligned.count("the") == aligned.count("coin") == 1
