@@ -10,10 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from candlewick.llm.text import HashIndex, utf8
+from candlewick.llm.text import HashIndex, slices, utf8
 
 #: Longest context in bytes.
 DEPTH = 4
+#: Bytes of text whose code lengths are worked out at once, or one longer text. Each takes some hundred bytes of memory.
+AT_ONCE = 1 << 18
 
 
 def _isolated(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +91,11 @@ class ContextTrees:
 
     def code_lengths(self, column: pa.Array) -> np.ndarray:
         """Bits needed for each text under each class."""
+        texts = pa.RecordBatch.from_arrays([column], ["text"])
+        found = [self._code_lengths(part.column("text")) for part in slices([texts], "text", AT_ONCE)]
+        return np.concatenate([np.zeros((0, len(self.classes))), *found])
+
+    def _code_lengths(self, column: pa.Array) -> np.ndarray:
         data, offsets = utf8(column)
         out = np.zeros((len(column), len(self.classes)))
         if len(data):

@@ -184,3 +184,13 @@ def test_frequent_parts_are_aligned_once(monkeypatch, tokenizer_dir):
         assert [pairs.groups[p] for p in found[-2:]] == [fresh.groups[p] for p in fresh.parts(["the coin"])[0]]
         assert len(pairs.numbers) == len(pairs.groups) == len(pairs.counts) == len(pairs.starts) - 1 < 20
     assert aligned.count("the") == aligned.count("coin") == 1
+
+
+def test_code_lengths_are_worked_out_for_few_texts_at_once(monkeypatch):
+    trees = context_trees.ContextTrees({"a": ["one two three"], "b": ["eins zwei drei"]})
+    texts = pa.array(["one", None, "", "zwei drei", "x" * 50, "two"])
+    whole, sizes, work = trees.code_lengths(texts), [], trees._code_lengths
+    monkeypatch.setattr(context_trees, "AT_ONCE", 10)
+    monkeypatch.setattr(trees, "_code_lengths", lambda part: (sizes.append(len(part)), work(part))[1])
+    assert (trees.code_lengths(texts) == whole).all() and sizes == [3, 1, 1, 1]
+    assert trees.code_lengths(texts[:0]).shape == (0, 2)
