@@ -36,15 +36,36 @@ def _grams(padded: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def gram_counts(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length of context, from none to DEPTH bytes: the distinct contexts with the byte that follows, as numbers
+    that differ between lengths, and how often each occurs in the texts."""
+    padded, places = _isolated(*utf8(column))
+    return [np.unique(_grams(padded, places, k + 1), return_counts=True) for k in range(DEPTH + 1)]
+
+
 class ContextTrees:
     """Frozen byte statistics of several classes of texts."""
 
     def __init__(self, texts: dict[str, list[str]]) -> None:
-        self.classes = sorted(texts)
-        counts = []
-        for name in self.classes:
-            padded, places = _isolated(*utf8(pa.array(texts[name], pa.string())))
-            counts.append([np.unique(_grams(padded, places, k + 1), return_counts=True) for k in range(DEPTH + 1)])
+        self._freeze({name: gram_counts(pa.array(found, pa.string())) for name, found in texts.items()})
+
+    @classmethod
+    def from_counts(cls, grams: np.ndarray, counts: dict[str, np.ndarray]) -> ContextTrees:
+        """Trees from distinct grams of all lengths, as `gram_counts` numbers them, and how often each class has them."""
+        grams = grams.astype(np.uint64)
+        order = np.argsort(grams)
+        # The length stands above the bytes, so grams of one length are neighbours.
+        cuts = np.searchsorted(grams[order], [np.uint64(k << (8 * k)) for k in range(1, DEPTH + 3)])
+        trees = cls.__new__(cls)
+        trees._freeze({
+            name: [(grams[part], n[part]) for part in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))]
+            for name, n in counts.items()
+        })
+        return trees
+
+    def _freeze(self, found: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> None:
+        self.classes = sorted(found)
+        counts = [found[name] for name in self.classes]
         self.orders: list[tuple[HashIndex, np.ndarray, HashIndex, np.ndarray]] = []
         shorter = None
         for k in range(DEPTH + 1):

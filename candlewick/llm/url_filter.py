@@ -1,7 +1,7 @@
 """URL filter: host and path rules first, then a character language-model ratio for the URLs that no rule decides.
 
-Two smoothed variable-order Markov models are trained, one on accepted and one on rejected URLs. A URL is blocked if
-the difference of its log-likelihoods, divided by its length, is above a threshold. The threshold is calibrated on
+Two smoothed variable-order Markov models are trained, one on all accepted and one on all rejected URLs. A URL is blocked
+if the difference of its log-likelihoods, divided by its length, is above a threshold. The threshold is calibrated on
 URLs of accepted hosts kept out of the training, so that only a stated share of them is lost.
 """
 
@@ -13,14 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.context_trees import ContextTrees
+from candlewick.llm.context_trees import ContextTrees, gram_counts
+from candlewick.llm.storage import saved
 from candlewick.llm.text import slices, utf8
 
-#: URLs of each kind that the models are trained on at most (about), chosen by a hash.
-TRAINING_URLS = 4_000
+#: Contexts with their next byte that the models hold, about. Where the URLs have more, the rarest are left to their shorter
+#: contexts, which count every occurrence.
+MODEL_GRAMS = 1 << 21
 #: Share of accepted URLs that may be lost.
 LOST_SHARE = 0.005
 
@@ -61,26 +64,53 @@ class UrlModel(NamedTuple):
         return (bits[:, 0] - bits[:, 1]) / np.maximum(np.diff(utf8(column)[1]), 1)
 
 
-def train(accepted: DataFrame, rejected: DataFrame, urls: int = TRAINING_URLS, lost: float = LOST_SHARE) -> UrlModel | None:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows (url, rejected), how often each kind has each context with its next byte."""
+    for batch in slices(batches, "url"):
+        for kind in (False, True):
+            urls = batch.column("url").filter(pc.equal(batch.column("rejected"), kind))
+            grams, n = (np.concatenate(parts).astype(np.int64) for parts in zip(*gram_counts(urls), strict=True))
+            none = np.zeros_like(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams), pa.array(none if kind else n), pa.array(n if kind else none)], ["gram", "accepted", "rejected"]
+            )
+
+
+def _trees(known: DataFrame, most: int) -> ContextTrees:
+    """Models of all rows (url, rejected)."""
+    counts = known.mapInArrow(_counted, "gram long, accepted long, rejected long").groupBy("gram")
+    counts = saved(counts.agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")), "grams")
+    times = F.col("accepted") + F.col("rejected")
+    sizes = dict(counts.groupBy(F.least(times, F.lit(most))).count().collect())
+    least, left = 1, sum(sizes.values())
+    while left > most:
+        left -= sizes.get(least, 0)
+        least += 1
+    table = counts.where(times >= least).toArrow()
+    return ContextTrees.from_counts(
+        table.column("gram").to_numpy(), {name: table.column(name).to_numpy() for name in ("accepted", "rejected")}
+    )
+
+
+def train(accepted: DataFrame, rejected: DataFrame, lost: float = LOST_SHARE, most: int = MODEL_GRAMS) -> UrlModel | None:
     """Models from two tables with one column of text, host and path; a quarter of the accepted hosts only sets the threshold.
 
     So the threshold holds for hosts that the models have never seen. With fewer than four hosts, a quarter of the URLs does.
-    Without examples of both kinds there is no model (None).
+    Each distinct URL counts once. Without examples of both kinds there is no model (None).
     """
-    texts = []
-    for rows in (accepted, rejected):
-        rows = rows.toDF("url").where("url is not null").distinct()
-        part = int((1 << 20) * min(1.0, urls / max(rows.count(), 1)))
-        texts.append(sorted(r["url"] for r in rows.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < part).collect()))
-    good, bad = texts
-    if len(good) < 4 or not bad:
+    kinds = [rows.toDF("url").withColumn("rejected", F.lit(kind)) for rows, kind in ((accepted, False), (rejected, True))]
+    known = saved(kinds[0].union(kinds[1]).where("url is not null").distinct(), "known-urls")
+    host = F.substring_index("url", "/", 1)
+    good = known.where("not rejected")
+    if good.count() < 4 or known.where("rejected").isEmpty():
         return None
-    hosts = sorted({u.partition("/")[0] for u in good})
-    apart = set(hosts[::4])
-    held = [u for u in good if u.partition("/")[0] in apart] if len(hosts) >= 4 else good[::4]
-    model = UrlModel(ContextTrees({"accepted": sorted(set(good) - set(held)), "rejected": bad}), 0.0)
-    held = model.ratios(pa.array(held))
-    return model._replace(threshold=max(0.0, float(np.quantile(held, 1 - lost))))
+    place = F.xxhash64(host if good.select(host).distinct().count() >= 4 else "url")
+    bound = good.select(place.alias("place")).distinct().agg(F.percentile_approx("place", 0.25)).first()[0]
+    apart = ~F.col("rejected") & (place <= bound)
+    model = UrlModel(_trees(known.where(~apart), most), 0.0)
+    held = ratios(known.where(apart), model, "url", F.col("url"))
+    threshold = held.agg(F.percentile_approx("ratio", 1 - lost, 100_000)).first()[0]
+    return model._replace(threshold=max(0.0, threshold))
 
 
 def ratios(urls: DataFrame, model: UrlModel | None, id_column: str, text: Column) -> DataFrame:

@@ -274,6 +274,18 @@ def test_clean_hosts_that_contain_an_unwanted_word_are_allowed(spark, tmp_path):
     assert {r["verdict"] for r in rows if "casino-win" in r["host"]} == {"block"}
 
 
+def test_url_models_learn_from_every_url(spark):
+    """Each random host is seen once, so it is only cheap to encode if the models counted that very URL."""
+    letters = random.Random(1)
+    hosts = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(6600)]
+    accepted = spark.createDataFrame([(f"shop{i}.example.com/{i}",) for i in range(40)], "url string")
+    rejected = spark.createDataFrame([(host,) for host in hosts[:6000]], "url string")
+    bits = url_filter.train(accepted, rejected).trees.code_lengths(pa.array(hosts))[:, 1]
+    assert bits[:6000].max() < 40 < bits[6000:].min()
+    few = url_filter.train(accepted, rejected, most=2000).trees
+    assert sum(len(order[1]) for order in few.orders) <= 2000 and len(few.orders[0][1]) >= 26
+
+
 def test_baum_welch_raises_the_likelihood_and_forward_is_exact():
     texts = pa.array([text(name, i) for name in VOCABULARY for i in range(8)])
     hashes, endings, heads = sequence_model.text_words(texts)
