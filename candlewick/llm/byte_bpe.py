@@ -2,8 +2,8 @@
 
 Texts are cut into pre-tokens ("words" below) by the split pattern of the vocabulary. Words that are frequent in a
 sample are encoded first and sent to every task. Each parcel of documents sends out its other distinct words with their
-places; they are shuffled by word, encoded once, joined back to their parcel, and the ids are put in the order of the
-text. Decoding looks the bytes of each id up in the token table.
+places; they are shuffled by word, encoded once, sent back to their parcel, many in a row, and the ids are put in the order
+of the text. Decoding looks the bytes of each id up in the token table.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from candlewick.llm.text import HashIndex, mixed, prefix_hash, slices, span_hash
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts, about, that frequent words are looked for in, and how often one must occur there.
 SAMPLE_TEXTS, FREQUENT = 8_000, 2
+#: Encoded words, and bytes of their ids, that a task collects before it sends each parcel its share as one row.
+PACKED_WORDS, PACKED_BYTES = 1 << 18, 8 << 20
 
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -127,6 +129,25 @@ def _frequent_words(docs: DataFrame) -> list[str]:
     return sorted(word for word, n in counts.items() if n >= FREQUENT)
 
 
+def _packed(batches: list[pa.RecordBatch], values: list[bytes], width: int) -> pa.RecordBatch:
+    """One row for each parcel: the places of its words, how many ids each has, and these ids of `width` bytes each."""
+    table = pa.Table.from_batches(batches)
+    parcel, place = table.column("parcel").to_numpy(), table.column("place").to_numpy()
+    order = np.lexsort((place, parcel))
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(parcel[order])) + 1, [len(order)]])
+    sizes = np.array([len(value) for value in values], np.int32)[order]
+    ends = np.concatenate([[0], np.cumsum(sizes)])[cuts]
+    columns = [
+        (place[order].tobytes(), cuts * 4), ((sizes // width).astype(np.int32).tobytes(), cuts * 4),
+        (b"".join([values[i] for i in order]), ends),
+    ]
+    rows = [
+        pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(bounds.astype(np.int32).tobytes()), pa.py_buffer(data)])
+        for data, bounds in columns
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(parcel[order][cuts[:-1]]), *rows], ["parcel", "places", "sizes", "ids"])
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (id, ids) for each row of `docs`: the token ids of the whole text, an empty list for NULL and empty texts.
 
@@ -149,28 +170,32 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
             )
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, value = None, b""
+        last, value, size = None, b"", 0
+        held, values = [], []
         for batch in batches:
-            values = []
             for word in batch.column("word").to_pylist():
                 if word != last:
                     last, value = word, np.array(shared.value.encode_word(word), width).tobytes()
                 values.append(value)
-            found = batch.select(["parcel", "place"]).append_column("ids", pa.array(values, pa.binary()))
-            yield found.sort_by([("parcel", "ascending"), ("place", "ascending")])
+                size += len(value)
+            held.append(batch.select(["parcel", "place"]))
+            if len(values) >= PACKED_WORDS or size >= PACKED_BYTES:
+                yield _packed(held, values, width.itemsize)
+                held, values, size = [], [], 0
+        if values:
+            yield _packed(held, values, width.itemsize)
 
     def assembled(texts: pa.Table, words: pa.Table) -> pa.Table:
         known, out = shared.value, []
-        order = np.argsort(words.column("place").to_numpy(), kind="stable")
-        places = words.column("place").to_numpy()[order]
-        order = order[np.diff(places, prepend=-1) > 0]  # equal parcels send their words more than once
-        binary = words.column("ids").cast(pa.large_binary()).combine_chunks()
-        binary = (pa.concat_arrays(binary.chunks) if isinstance(binary, pa.ChunkedArray) else binary).take(pa.array(order))
-        _, ends, raw = binary.buffers() if len(binary) else (None, None, None)
-        rare = np.frombuffer(raw, width).astype(np.int32) if raw else np.zeros(0, np.int32)
-        ends = np.frombuffer(ends, np.int64)[: len(binary) + 1] // width.itemsize if ends else np.zeros(1, np.int64)
-        values = np.concatenate([known.values, rare])
-        offsets = np.concatenate([known.offsets, known.offsets[-1] + ends[1:]])
+        places, sizes, rare = (
+            np.frombuffer(b"".join(words.column(name).to_pylist()), kind)
+            for name, kind in (("places", np.int32), ("sizes", np.int32), ("ids", width))
+        )
+        order = np.argsort(places, kind="stable")
+        order = order[np.diff(places[order], prepend=-1) > 0]  # equal parcels send their words more than once
+        rare, sizes = gathered(rare, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), order)
+        values = np.concatenate([known.values, rare.astype(np.int32)])
+        offsets = np.concatenate([known.offsets, known.offsets[-1] + np.cumsum(sizes, dtype=np.int64)])
         for batch in unwrapped(texts.column("rows")):
             numbers, heads, rare_words = known.look_up(batch.column("text"))
             if len(rare_words) != len(order):
@@ -181,7 +206,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
         return pa.concat_tables(out)
 
     words = docs.mapInArrow(sent_words, "parcel long, place int, word string").repartition("word")
-    words = words.sortWithinPartitions("word").mapInArrow(encoded, "parcel long, place int, ids binary")
+    words = words.sortWithinPartitions("word").mapInArrow(encoded, "parcel long, places binary, sizes binary, ids binary")
     texts = docs.mapInArrow(wrapped, "parcel long, rows binary")
     kind = docs.schema["id"].dataType.simpleString()
     out = texts.groupBy("parcel").cogroup(words.groupBy("parcel")).applyInArrow(assembled, f"id {kind}, ids array<int>")

@@ -274,6 +274,15 @@ def test_clean_hosts_that_contain_an_unwanted_word_are_allowed(spark, tmp_path):
     assert {r["verdict"] for r in rows if "casino-win" in r["host"]} == {"block"}
 
 
+def test_encoded_words_go_back_as_one_row_for_each_parcel():
+    batch = pa.RecordBatch.from_pydict({"parcel": [7, 5, 7, 5, 7], "place": pa.array([2, 0, 0, 1, 1], pa.int32())})
+    rows = byte_bpe._packed([batch], [b"aaaa", b"bb", b"cc", b"", b"dd"], 2).to_pylist()
+    assert [row["parcel"] for row in rows] == [5, 7]
+    assert [row["ids"] for row in rows] == [b"bb", b"ccddaaaa"]
+    assert [np.frombuffer(row["sizes"], np.int32).tolist() for row in rows] == [[1, 0], [1, 1, 2]]
+    assert [np.frombuffer(row["places"], np.int32).tolist() for row in rows] == [[0, 1], [0, 1, 2]]
+
+
 def test_url_models_learn_from_every_url(spark):
     """Each random host is seen once, so it is only cheap to encode if the models counted that very URL."""
     letters = random.Random(1)
