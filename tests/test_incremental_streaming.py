@@ -21,7 +21,7 @@ from candlewick.plans import refresh
 from candlewick.sources.raw import land_raw, read_raw
 from candlewick.sources.tables import read_table, table_path
 from candlewick.streaming import jobs as streams
-from candlewick.streaming.tables import MergedTable
+from candlewick.streaming.tables import TASK_ROWS, MergedTable, dealt
 
 
 def _pandas_candles(staged: pd.DataFrame) -> pd.DataFrame:
@@ -278,3 +278,9 @@ def test_ties_on_load_time_do_not_depend_on_input_order(spark):
     staged = stage(rows)
     assert len(staged) == 5 and staged == stage(rows[::-1])
     assert {(r.price_usd, r.volume_24h_usd) for r in staged} <= {(r[2], r[4]) for r in rows}
+
+
+def test_more_rows_are_dealt_to_more_tasks_however_small_they_are(spark):
+    rows = spark.range(3 * TASK_ROWS).selectExpr("id % 1000 as key")
+    grouped = dealt(rows, rows.count(), "key").groupBy("key").count()
+    assert grouped.rdd.getNumPartitions() == 4 and grouped.count() == 1000
