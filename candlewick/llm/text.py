@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once. Peak memory is about 60 times this, or 60 times the longest text if that is longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 #: Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATOR = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
