@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from candlewick import schemas
 from candlewick.operators import dimension, metrics, serving, staging
@@ -43,6 +44,21 @@ def test_latest_pairs_are_mirrored_and_the_matrix_is_symmetric(spark):
     assert {(r.coin_a, r.coin_b) for r in top} == {("a", "b"), ("b", "a"), ("c", "b")}
 
 
+def test_tasks_keep_only_the_best_partners_before_any_are_sorted(spark):
+    r, coins = random.Random(3), [f"c{i}" for i in range(60)]
+    rows = [(a, b, D, r.choice([None, -0.5, 0.1, 0.1, 0.7, r.random()]), 20) for a in coins for b in coins if a < b]
+    pairs = serving.mirror_pairs(corrs(spark, rows)).coalesce(1)
+    expected = set()
+    for coin in coins:
+        found = [(-c, b if a == coin else a) for a, b, _, c, _ in rows if coin in (a, b) and c is not None]
+        expected |= {(coin, place, other, -c) for place, (c, other) in enumerate(sorted(found)[:3], 1)}
+    top = serving.top_partners(pairs, 3)
+    assert {(t.coin_a, t.partner_rank, t.coin_b, t.corr_30d) for t in top.collect()} == expected
+    batches = pairs.where("corr_30d is not null").select("coin_a", "coin_b", "corr_30d", "n_obs").toArrow().to_batches(100)
+    many = (batch for _ in range(100) for batch in batches)
+    assert sum(batch.num_rows for batch in serving._best_so_far(3)(many)) == 3 * len(coins)
+
+
 def test_no_task_sends_whole_matrix_rows_with_few_values(spark):
     pairs = serving.mirror_pairs(corrs(spark, [("a", "b", D, 0.5, 20), ("a", "c", D, 0.1, 20)]))
     matrix = serving.correlation_matrix(pairs, ["a", "b", "x"])
