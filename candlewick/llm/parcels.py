@@ -35,12 +35,15 @@ def _stream(batch: pa.RecordBatch, compression: pa.Codec | None) -> pa.Buffer:
     return sink.getvalue()
 
 
+def packed(batch: pa.RecordBatch) -> bytes:
+    """The rows as one compressed value, which `unwrapped` reads."""
+    return _stream(batch, pa.Codec("zstd", 6)).to_pybytes()
+
+
 def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row (parcel, rows) for each parcel."""
     for number, batch in parcels(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([number], pa.int64()), pa.array([_stream(batch, pa.Codec("zstd", 6)).to_pybytes()], pa.binary())], ["parcel", "rows"]
-        )
+        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([packed(batch)], pa.binary())], ["parcel", "rows"])
 
 
 def unwrapped(column: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:

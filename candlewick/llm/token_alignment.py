@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlewick.llm.parcels import gathered
+from candlewick.llm.parcels import gathered, packed, unwrapped
 from candlewick.llm.storage import saved
 from candlewick.llm.text import slices
 
@@ -67,6 +67,17 @@ def _steps(rising: np.ndarray) -> np.ndarray:
     return rising[np.diff(rising, prepend=-1) > 0]
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same numbers, none of them negative, in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _rises(values: np.ndarray) -> np.ndarray:
+    """How much each number exceeds the one before, where falls wrap around. Packed, small rises take less room."""
+    narrow = _narrow(values)
+    return np.diff(narrow, prepend=narrow.dtype.type(0))
+
+
 class _Numbers(dict):
     """Gives each new key the next number."""
 
@@ -282,21 +293,21 @@ def compare(docs: DataFrame, pairs: TokenPairs, id_column: str = "doc_id", text_
             links, place = np.unique(links, return_inverse=True)
             spread, each = gathered(place, _bounds(sizes), used)
             holders = np.unique(np.repeat(texts, each) * max(len(links), 1) + spread) % max(len(links), 1)
-            columns = {
-                "parcel": pa.array([secrets.randbits(63)]), "ids": pa.ListArray.from_arrays([0, batch.num_rows], batch.column("id")),
-                "digests": pa.array([digests], pa.list_(pa.string())),
-            }
+            rows = {"ids": batch.column("id"), "digests": pa.array(digests, pa.string())}
             arrays = {
-                "counts": counts.ravel(), "n_parts": np.bincount(texts, minlength=batch.num_rows), "parts": used, "times": times,
-                "n_places": sizes, "places": place, "n": np.bincount(holders, minlength=len(links)),
+                "counts": counts.ravel(), "n_parts": np.bincount(texts, minlength=batch.num_rows), "times": times,
+                "n_places": sizes, "places": place,
+            }
+            rows |= {name: pa.array(_narrow(values)) for name, values in arrays.items()} | {"parts": pa.array(_rises(used))}
+            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in rows.values()]
+            columns = {
+                "parcel": pa.array([secrets.randbits(63)]), "rows": pa.array([packed(pa.record_batch(lists, list(rows)))], pa.binary()),
+                "n": pa.array([np.bincount(holders, minlength=len(links)).astype(np.int32)], pa.list_(pa.int32())),
+                "links": pa.ListArray.from_arrays([0, len(links)], pa.array(links)),
             }
-            for name, values in arrays.items():
-                columns[name] = pa.ListArray.from_arrays([0, len(values)], pa.array(values.astype(np.int32)))
-            columns["links"] = pa.ListArray.from_arrays([0, len(links)], pa.array(links))
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    lists = "counts array<int>, n_parts array<int>, parts array<int>, times array<int>, n_places array<int>, places array<int>"
-    schema = f"parcel long, ids array<{kind}>, digests array<string>, {lists}, n array<int>, links array<long>"
+    schema = "parcel long, rows binary, n array<int>, links array<long>"
     parcels = saved(docs.mapInArrow(run, schema), "token-links", PARCELS_IN_FILE)
 
     counted = parcels.select(F.inline(F.arrays_zip("links", "n"))).groupBy(F.col("links").alias("link")).agg(F.sum("n").alias("n"))
@@ -306,9 +317,12 @@ def compare(docs: DataFrame, pairs: TokenPairs, id_column: str = "doc_id", text_
 
     def finished(texts: pa.Table, links: pa.Table) -> pa.Table:
         order = np.argsort(links.column("link").to_numpy())
-        row = {name: texts.column(name).combine_chunks().flatten() for name in texts.column_names if name != "parcel"}
+        (rows,) = unwrapped(texts.column("rows"))
+        row = {name: rows.column(name).flatten() for name in rows.schema.names}
         get = lambda name: row[name].to_numpy(zero_copy_only=False).astype(np.int64)
-        n_places, n_parts, places, used = get("n_places"), get("n_parts"), get("places"), get("parts")
+        n_places, n_parts, places = get("n_places"), get("n_parts"), get("places")
+        rises = row["parts"].to_numpy()
+        used = np.cumsum(rises, dtype=rises.dtype)
         found = []
         for name in ("best", "n"):
             value = links.column(name).to_numpy()[order].astype(np.int64)

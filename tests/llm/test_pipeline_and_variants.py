@@ -107,6 +107,18 @@ def test_aligned_tokens_equal_going_through_both_encodings(spark, tokenizer_dir)
     assert token_alignment.compare(docs.limit(0), pairs).count() == 0
 
 
+def test_what_token_alignment_shuffles_is_no_larger_than_the_texts(spark, tokenizer_dir, monkeypatch):
+    pairs = token_alignment.load(f"{tokenizer_dir}/byte_bpe_50k.json", f"{tokenizer_dir}/piece_bpe_32k.model")
+    r, tables = random.Random(5), []
+    known = ["".join(r.choice("aeioulnrst") for _ in range(r.randint(2, 9))) for _ in range(3000)]
+    texts = [" ".join(r.choice(known) for _ in range(300)) for _ in range(100)]  # made-up words
+    monkeypatch.setattr(token_alignment, "saved", lambda *given: tables.append(saved(*given)) or tables[-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert token_alignment.compare(docs, pairs).count() == len(texts)
+    sent = tables[0].drop("n", "links").toArrow()
+    assert sent.nbytes < sum(map(len, texts))
+
+
 def test_quality_scores_equal_the_ratio_of_normal_densities(spark):
     r = random.Random(3)
     words = "lorem ipsum dolor sit amet consectetur adipiscing elit sed eiusmod".split()
