@@ -120,13 +120,18 @@ def load(path: str) -> dict[bytes, int]:
 
 
 def _frequent_words(docs: DataFrame) -> list[str]:
+    """Words that occur FREQUENT times in a sample of the texts. They are counted in tasks, so that no text is collected."""
     part = int((1 << 20) * min(1.0, SAMPLE_TEXTS / max(docs.count(), 1)))
-    counts: Counter[str] = Counter()
-    sample = docs.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part).select("text").distinct().toArrow()
-    for batch in slices(sample.to_batches(), "text"):
-        joined, begins, _, _ = split(batch.column("text"))
-        counts.update(joined[a:b] for a, b in zip(begins[:-1], begins[1:], strict=True))
-    return sorted(word for word, n in counts.items() if n >= FREQUENT)
+    sample = docs.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part).select("text").distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            joined, begins, _, _ = split(batch.column("text"))
+            counts = Counter(joined[a:b] for a, b in zip(begins[:-1], begins[1:], strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    counted = sample.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return sorted(counted.where(F.col("n") >= FREQUENT).select("word").toArrow().column("word").to_pylist())
 
 
 def _packed(batches: list[pa.RecordBatch], values: list[bytes], width: int) -> pa.RecordBatch:

@@ -27,8 +27,9 @@ TRAINING_TOXIC, TRAINING_UNLABELLED = 2_000, 8_000
 #: Share of toxic texts that a feature must occur in, and how much more often than in unlabelled text.
 SUPPORT, ENRICHED = 0.01, 4
 
-#: Bytes of training text worked on at once, where the driver has less memory than a task.
-_FITTED_BYTES = 1 << 19
+#: Bytes of training text, and texts, worked on at once, where the driver has less memory than a task.
+_FITTED_BYTES = 1 << 17
+_TEXTS_AT_ONCE = 256
 
 #: Bytes that end a word for the features: everything in ASCII but letters and digits.
 _BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -46,14 +47,20 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(owner, len(found)), (np.concatenate(found) >> np.uint64(44)).astype(np.int64) % FEATURES
 
 
-def _presence(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _presence(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature of each text, the number of the text and the feature; only those that are `wanted`, if given."""
     owners, found, done = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
-    for batch in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])], "text", _FITTED_BYTES):
-        owner, feature = features(batch.column("text"))
-        pairs = np.unique(owner * FEATURES + feature)
-        owners.append((pairs // FEATURES + done).astype(np.int32))
-        found.append((pairs % FEATURES).astype(np.int32))
-        done += batch.num_rows
+    for at in range(0, len(texts), _TEXTS_AT_ONCE):
+        part = pa.record_batch([pa.array(texts[at : at + _TEXTS_AT_ONCE], pa.string())], ["text"])
+        for batch in slices([part], "text", _FITTED_BYTES):
+            owner, feature = features(batch.column("text"))
+            if wanted is not None:
+                kept = wanted[feature]
+                owner, feature = owner[kept], feature[kept]
+            pairs = np.unique(owner * FEATURES + feature)
+            owners.append((pairs // FEATURES + done).astype(np.int32))
+            found.append((pairs % FEATURES).astype(np.int32))
+            done += batch.num_rows
     return np.concatenate(owners), np.concatenate(found)
 
 
@@ -69,10 +76,12 @@ def fit(
     weights = np.zeros(FEATURES, np.float32)
     if not n or not unlabelled:
         return weights, -10.0
-    owner, feature = _presence(toxic + unlabelled)
-    among = np.bincount(feature[owner < n], minlength=FEATURES)
-    elsewhere = np.bincount(feature[owner >= n], minlength=FEATURES)
-    common = (among >= max(min(3, n), SUPPORT * n)) & (among / n >= ENRICHED * elsewhere / len(unlabelled))
+    owner, feature = _presence(toxic)
+    among = np.bincount(feature, minlength=FEATURES)
+    common = among >= max(min(3, n), SUPPORT * n)
+    others, there = _presence(unlabelled, common)  # most features of the many other texts are never held
+    common &= among / n >= ENRICHED * np.bincount(there, minlength=FEATURES) / len(unlabelled)
+    owner, feature = np.concatenate([owner, others + np.int32(n)]), np.concatenate([feature, there])
     owner, feature = owner[common[feature]], feature[common[feature]]
     used, feature = np.unique(feature, return_inverse=True)
     total = n + len(unlabelled)

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -178,6 +179,17 @@ def test_toxicity_is_learned_without_clean_labels():
     assert bad > 0 > good
 
 
+def test_fitting_toxicity_takes_little_memory_for_each_further_text():
+    toxic = [text("aa", i) + " grrk" for i in range(40)]  # a made-up insult
+    unlabelled = [" ".join(f"w{i}x{k}" for k in range(500)) for i in range(3000)]
+    toxicity.fit(toxic, unlabelled[:10], 0.1)
+    tracemalloc.start()
+    toxicity.fit(toxic, unlabelled, 0.1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40 << 20
+
+
 def test_fingerprints_ignore_order_and_change_step_by_step(spark):
     whole, turned, part, line = fingerprints.vectors(pa.array(["a b c\nd e", "d e\na b c", "a b c", "d e"]))[:, None]
     assert whole == turned and fingerprints.combined(part, line) == whole and fingerprints.combined(whole, line, -1) == part
